@@ -50,5 +50,4 @@ def month_start(day: Column) -> Column:
 
 def iso_utc_text(value: dt.datetime) -> str:
     """ISO-8601 text of an instant in UTC, as the store writes it in notes."""
-    value = value.astimezone(dt.timezone.utc)
-    return value.strftime("%Y-%m-%dT%H:%M:%S") + f".{value.microsecond // 1000:03d}Z"
+    return value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
