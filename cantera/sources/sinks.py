@@ -37,6 +37,7 @@ def append_log(df: DataFrame, path: str, batch_id: str, day: Column) -> None:
     (
         df.withColumn("dia", day)
         .withColumn("batch_id", F.lit(batch_id))
+        .hint("rebalance", "dia")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dia", "batch_id")
