@@ -2,18 +2,21 @@
 
 The similarity join is the expensive part. It never compares all pairs:
 
-1. Names are deduplicated first, so a firm named in a tenth of all findings
-   becomes a single text.
-2. Every text is turned into its trigram set, and each trigram is ranked by
-   how many texts contain it (rarest first, ties by the trigram itself); a
-   set is then a sorted array of integer ranks.
-3. Two sets can reach Jaccard similarity t only if they share a trigram among
-   the first ``n - ceil(t * n) + 1`` of each ranked set (prefix filtering,
-   Chaudhuri et al., ICDE 2006). Only those prefixes are joined, so the most
-   common trigrams ("  c", "con", ...) never generate candidates.
-4. A size filter (t * n <= m <= n / t) drops more pairs, then every candidate
-   is verified exactly with ``array_intersect`` in the same task, and only
-   the best match per text leaves it (partial aggregation).
+1. Texts are reduced to their sorted trigram sets and deduplicated by set,
+   so case, spacing and punctuation variants of one name (a firm named in a
+   tenth of all findings, say) become a single row.
+2. Sets that occur on both sides are settled by a plain equi-join on the
+   set: similarity 1 is the best there is.
+3. For the rest, every trigram is ranked by how many sets contain it (rarest
+   first, ties by the trigram itself); a set is then a sorted array of
+   integer ranks. Two sets can reach Jaccard similarity t only if they share
+   a trigram among the first ``n - ceil(t * n) + 1`` of each ranked set
+   (prefix filtering, Chaudhuri et al., ICDE 2006). Only those prefixes are
+   joined, so the most common trigrams never generate candidates.
+4. A size filter (t * n <= m <= n / t) and a positional filter drop more
+   pairs, each pair is kept only at its first shared prefix trigram, then
+   verified exactly with ``array_intersect`` in the same task, and only the
+   best match per set leaves it (partial aggregation).
 
 Thresholds are decimals, so the boundary (similarity exactly t) is decided
 with exact arithmetic.
@@ -40,20 +43,20 @@ def spread_nulls(key: Column, salt: Column) -> Column:
     return F.coalesce(key, F.concat(F.lit("\u0000"), salt))
 
 
-def _gram_ranks(texts: DataFrame) -> DataFrame:
+def _gram_ranks(sets: DataFrame) -> DataFrame:
     """A global rank for every trigram: rarest first, ties by the trigram.
 
     The table has one row per distinct trigram, so its size is bounded by the
     alphabet (not by the data); the single ordered window over it is cheap.
     """
-    freq = texts.select(F.explode("g").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
+    freq = sets.select(F.explode("g").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
     return freq.select("gram", F.row_number().over(Window.orderBy("_df", "gram")).alias("rank"))
 
 
-def _ranked_sets(texts: DataFrame, ranks: DataFrame, keys=("t",)) -> DataFrame:
-    """Each text as a sorted array of global trigram ranks (``full``) and its size."""
+def _ranked_sets(sets: DataFrame, ranks: DataFrame, keys=("g",)) -> DataFrame:
+    """Each set as a sorted array of global trigram ranks (``full``) and its size."""
     return (
-        texts.select(*keys, F.explode("g").alias("gram"))
+        sets.select(*keys, F.explode("g").alias("gram"))
         .join(ranks, "gram")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("rank")).alias("full"))
@@ -67,25 +70,27 @@ def _prefix(n: str, full: str, threshold: Decimal) -> Column:
     return F.slice(full, 1, keep)
 
 
-def _distinct_texts(df: DataFrame, text_col: str) -> DataFrame:
+def _text_sets(df: DataFrame, text_col: str) -> DataFrame:
+    """Distinct non-null texts of ``text_col`` with their sorted trigram set ``g`` (empty sets dropped)."""
+    # A text has trigrams exactly when it has a letter or digit; testing the
+    # text keeps the filter below the (interpreted) trigram expression.
     return (
         df.select(F.col(text_col).alias("t"))
-        .where(F.col("t").isNotNull())
+        .where(F.col("t").rlike(r"[\p{L}\p{N}]"))
         .distinct()
-        .select("t", trigram_set(F.col("t")).alias("g"))
-        .where(F.size("g") > 0)
+        .select("t", F.sort_array(trigram_set(F.col("t"))).alias("g"))
     )
 
 
 def _best_at(ls: DataFrame, rs: DataFrame, t: Decimal) -> DataFrame:
-    """Best right key per left text among all pairs with similarity >= t.
+    """Best right key per left set among all pairs with similarity >= t.
 
     Only prefixes are joined; a pair is kept at its first shared prefix rank
     (so each pair is seen once, with no distinct) if what is left of both sets
     from there can still reach the needed overlap (positional filter), then
-    verified exactly. The best per text is a partial aggregation.
+    verified exactly. The best per set is a partial aggregation.
     """
-    lp = ls.select("t_l", "f_l", "n_l", _prefix("n_l", "f_l", t).alias("p_l")).select(
+    lp = ls.select("g", "f_l", "n_l", _prefix("n_l", "f_l", t).alias("p_l")).select(
         "*", F.posexplode("p_l").alias("i_l", "gram_rank")
     )
     rp = rs.select("rk", "f_r", "n_r", _prefix("n_r", "f_r", t).alias("p_r")).select(
@@ -94,17 +99,19 @@ def _best_at(ls: DataFrame, rs: DataFrame, t: Decimal) -> DataFrame:
     size_ok = (F.col("n_r") >= F.lit(t) * F.col("n_l")) & (F.col("n_l") >= F.lit(t) * F.col("n_r"))
     needed = F.lit(t / (1 + t)) * (F.col("n_l") + F.col("n_r"))
     room = F.least(F.col("n_l") - F.col("i_l"), F.col("n_r") - F.col("i_r"))
-    first_shared = F.col("gram_rank") == F.array_min(F.array_intersect("p_l", "p_r"))
+    # Both prefixes are sorted, so this rank is the first shared one exactly
+    # when no smaller rank of the left prefix occurs in the right prefix.
+    first_shared = ~F.arrays_overlap(F.slice("p_l", 1, F.col("i_l")), "p_r")
     inter = F.size(F.array_intersect("f_l", "f_r"))
     pairs = (
         lp.join(rp, "gram_rank")
         .where(size_ok & (room >= needed) & first_shared)
-        .select("t_l", "rk", inter.alias("inter"), (F.col("n_l") + F.col("n_r")).alias("_sum"))
+        .select("g", "rk", inter.alias("inter"), (F.col("n_l") + F.col("n_r")).alias("_sum"))
         .withColumn("uni", F.col("_sum") - F.col("inter"))
         .where(F.col("inter") >= F.lit(t) * F.col("uni"))
     )
     sim = F.col("inter").cast("decimal(10,0)") / F.col("uni").cast("decimal(10,0)")
-    return pairs.groupBy("t_l").agg(F.min(F.struct((-sim).alias("neg"), "rk", "inter", "uni")).alias("b"))
+    return pairs.groupBy("g").agg(F.min(F.struct((-sim).alias("neg"), "rk", "inter", "uni")).alias("b"))
 
 
 def best_similar(
@@ -123,39 +130,49 @@ def best_similar(
     2) as decimal(5,2), only for rows whose best similarity reaches the
     threshold (trigram Jaccard similarity).
 
-    The search runs as a cascade of thresholds, highest first. Each level
-    finds every pair above its threshold, so a text with a match there has
-    its exact best; only the texts left without one go on to the next, lower
-    level, whose prefixes are longer. Near-duplicates, the common case, are
-    settled by short prefixes, and the expensive low-threshold search runs
-    only for the texts that need it. Intermediate results are checkpointed,
-    so calling this runs Spark jobs before the returned DataFrame is used.
+    Similarity depends only on the two trigram sets, so the search runs over
+    distinct sets: each right set keeps its smallest key, and each left set's
+    best is shared by all its texts. Identical sets are matched first by an
+    equi-join. The rest runs as a cascade of thresholds, highest first. Each
+    level finds every pair above its threshold, so a set with a match there
+    has its exact best; only the sets left without one go on to the next,
+    lower level, whose prefixes are longer. Near-duplicates, the common case,
+    are settled cheaply, and the expensive low-threshold search runs only for
+    the sets that need it. Intermediate results are checkpointed, so calling
+    this runs Spark jobs before the returned DataFrame is used.
     """
     t = Decimal(str(threshold))
     steps = sorted({Decimal(str(x)) for x in levels if Decimal(str(x)) > t} | {t}, reverse=True)
-    lt = _distinct_texts(left, left_text)
+    left_texts = _text_sets(left, left_text)
     right_min = right.where(F.col(right_text).isNotNull()).groupBy(F.col(right_text).alias("t")).agg(
         F.min(right_key).alias("rk")
     )
-    rt = _distinct_texts(right, right_text).join(right_min, "t")
-    ranks = _gram_ranks(lt.select("g").unionAll(rt.select("g")))
-    # The ranked sets feed every level, and each level's result feeds the
-    # next: they are checkpointed (written to the shared checkpoint folder)
-    # so each is computed once and later levels start from durable data.
-    ls = _ranked_sets(lt, ranks).select(F.col("t").alias("t_l"), F.col("full").alias("f_l"), F.col("n").alias("n_l"))
-    rs = _ranked_sets(rt, ranks, keys=("t", "rk")).select("rk", F.col("full").alias("f_r"), F.col("n").alias("n_r"))
+    right_sets = _text_sets(right, right_text).join(right_min, "t").groupBy("g").agg(F.min("rk").alias("rk"))
+    left_sets = left_texts.select("g").distinct()
+    # Sets, ranks and each level's result feed later steps: they are
+    # checkpointed (written to the shared checkpoint folder) so each is
+    # computed once and later steps start from durable data.
+    left_sets, right_sets = left_sets.checkpoint(), right_sets.checkpoint()
+    exact = left_sets.join(right_sets, "g").select("g", "rk", F.size("g").alias("inter"), F.size("g").alias("uni"))
+    open_sets = left_sets.join(right_sets.select("g"), "g", "left_anti")
+    ranks = _gram_ranks(open_sets.unionAll(right_sets.select("g")))
+    ls = _ranked_sets(open_sets, ranks).select("g", F.col("full").alias("f_l"), F.col("n").alias("n_l"))
+    rs = _ranked_sets(right_sets, ranks, keys=("g", "rk")).select("rk", F.col("full").alias("f_r"), F.col("n").alias("n_r"))
     ls, rs = ls.checkpoint(), rs.checkpoint()
-    found = None
+    found = [exact]
     remaining = ls
     for step in steps:
         best = _best_at(remaining, rs, step).checkpoint()
-        found = best if found is None else found.unionByName(best)
+        found.append(best.select("g", "b.rk", "b.inter", "b.uni"))
         if step != steps[-1]:
-            remaining = remaining.join(best.select("t_l"), "t_l", "left_anti")
-    best_per_text = found.select(
-        "t_l",
-        F.col("b.rk").alias("match_key"),
-        ratio(F.lit(100) * F.col("b.inter"), F.col("b.uni"), 2, 5).alias("similitud"),
+            remaining = remaining.join(best.select("g"), "g", "left_anti")
+    best_per_set = found[0]
+    for part in found[1:]:
+        best_per_set = best_per_set.unionByName(part)
+    best_per_text = left_texts.join(best_per_set, "g").select(
+        F.col("t").alias("t_l"),
+        F.col("rk").alias("match_key"),
+        ratio(F.lit(100) * F.col("inter"), F.col("uni"), 2, 5).alias("similitud"),
     )
     return left.select(left_key, F.col(left_text).alias("t_l")).join(best_per_text, "t_l").select(
         left_key, "match_key", "similitud"
