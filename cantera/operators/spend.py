@@ -129,6 +129,26 @@ select mes, gasto_usd, empresas_nuevas,
 from m
 """
 
+COST_PER_COMPANY_ONCE_SQL = """
+with acc as (
+  select mision_id, empresa_id from hallazgos where estado = 'aceptado' and empresa_id is not null
+), calls as (
+  select id, mision_id, date_trunc('month', timezone('UTC', creado))::date as mes,
+         coalesce(actual_cost_usd, estimated_cost_usd) as costo from costos_ia
+), s as (
+  select mes, sum(costo)::decimal(22,6) as gasto_usd from calls group by mes
+), e as (
+  select c.mes, count(distinct a.empresa_id)::bigint as n from calls c join acc a on a.mision_id = c.mision_id group by c.mes
+), m as (
+  select s.mes, s.gasto_usd, coalesce(e.n, 0)::bigint as empresas_nuevas from s left join e on e.mes = s.mes
+)
+select mes, gasto_usd, empresas_nuevas,
+  case when empresas_nuevas = 0 then null
+       else sign(gasto_usd) * ((2 * abs(gasto_usd * 1000000)::hugeint + 100 * empresas_nuevas) // (200 * empresas_nuevas))
+            * 0.0001 end::decimal(22,4) as usd_por_empresa
+from m
+"""
+
 # List prices: provider, model, USD per million input tokens, per million
 # output tokens, per web search, valid from, valid to (inclusive; None = open).
 DEFAULT_PRICES = (

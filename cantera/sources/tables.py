@@ -7,9 +7,11 @@ Parquet reader as ``ReadSchema`` and ``PushedFilters``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The store's tables, in load order.
 TABLE_NAMES = (
@@ -48,6 +50,29 @@ def scan_table(
     return df
 
 
+def conform_table(df: DataFrame, schema: T.StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """Shape incoming rows to a table's schema, column by column.
+
+    A column the rows carry is cast to the table's type (a value that does not
+    convert becomes null rather than failing the job); a column they lack
+    takes its default, else null. As in the store, a default fills only an
+    absent column: an explicit null stays null. Columns the table does not
+    know are dropped.
+    """
+    defaults = defaults or {}
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            value = F.col(field.name).try_cast(field.dataType)
+        elif field.name in defaults:
+            value = defaults[field.name].cast(field.dataType)
+        else:
+            value = F.lit(None).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
+
+
 class Tables:
     """Lazy access to every table under one root: ``Tables(spark, root).empresas``."""
 
