@@ -2,15 +2,18 @@
 
 Parquet files cannot be updated in place, so every change produces a new
 snapshot written to a new folder, never over the one being read. Logs are
-append-only and partitioned by day and batch id: replaying a batch overwrites
-exactly that batch's own partitions, so it adds nothing.
+append-only and partitioned by day and batch id. A batch that committed leaves
+a marker under ``_batches/`` (a folder Parquet readers skip), and replaying it
+writes nothing; a batch that failed before its marker is rewritten over its own
+partitions only, so in either case a replay adds nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,13 +30,33 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] | None
     return df.sparkSession.read.parquet(path)
 
 
-def append_log(df: DataFrame, path: str, batch_id: str, day: Column) -> None:
+def _batch_marker(path: str, batch_id: str) -> str:
+    return f"{path.rstrip('/')}/_batches/{batch_id}"
+
+
+def batch_committed(spark: SparkSession, path: str, batch_id: str) -> bool:
+    """Whether batch ``batch_id`` of the log at ``path`` has committed."""
+    try:
+        spark.read.text(_batch_marker(path, batch_id)).limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def append_log(df: DataFrame, path: str, batch_id: str, day: Column) -> bool:
     """Append a batch of log rows to a log partitioned by ``dia`` and ``batch_id``.
 
-    Uses dynamic partition overwrite: only the (day, batch) partitions this
-    batch writes are replaced, so a replay of the same batch id leaves the log
-    as it was and other batches are never touched.
+    A batch id that already committed is skipped: the log is left as it is
+    and False is returned. Otherwise the rows are written with dynamic
+    partition overwrite, so only this batch's (day, batch) partitions are
+    replaced (a retry after a failed attempt leaves no partial rows) and
+    other batches are never touched; then the batch's marker is written and
+    True is returned. A batch id names its rows: a replay with other rows
+    under the same id is still skipped.
     """
+    spark = df.sparkSession
+    if batch_committed(spark, path, batch_id):
+        return False
     (
         df.withColumn("dia", day)
         .withColumn("batch_id", F.lit(batch_id))
@@ -43,6 +66,10 @@ def append_log(df: DataFrame, path: str, batch_id: str, day: Column) -> None:
         .partitionBy("dia", "batch_id")
         .parquet(path)
     )
+    spark.createDataFrame([(batch_id,)], "value string").coalesce(1).write.mode("overwrite").text(
+        _batch_marker(path, batch_id)
+    )
+    return True
 
 
 def read_log(spark, path: str) -> DataFrame:
