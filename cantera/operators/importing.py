@@ -145,8 +145,14 @@ def import_prospects(
     as_of: dt.datetime = DEFAULT_AS_OF,
     mode: str = "overwrite",
 ) -> dict[str, DataFrame]:
-    """The whole import. Returns companies, history, contacts, rejects and report."""
-    matched = prospects.match_prospects(cards, empresas)
+    """The whole import. Returns companies, history, contacts, rejects and report.
+
+    The matched cards and the accepted new companies feed several outputs, so
+    both are checkpointed (written once to the shared checkpoint folder):
+    calling this runs those two Spark jobs, and every output then starts from
+    them instead of recomputing the matching.
+    """
+    matched = prospects.match_prospects(cards, empresas).checkpoint()
     zone_text = cards.where(F.col("zona").isNotNull()).select("zona").distinct()
     zones = prospects.resolve_zones(zone_text, localidades, partidos)
     rows = company_fields(matched, zones, as_of)
@@ -156,7 +162,7 @@ def import_prospects(
     ).where(F.col("dominio").isNotNull())
     conflicts = find_key_conflicts(keyed, ["dominio"], ["_nuevo"]).where(F.col("_nuevo") == 1)
     rejects = conflicts.select("id", F.lit("dominio_repetido").alias("motivo"), "superviviente")
-    accepted = created.join(rejects.select("id"), "id", "left_anti")
+    accepted = created.join(rejects.select("id"), "id", "left_anti").checkpoint()
     companies = enrich(empresas, rows, mode, as_of).unionByName(accepted.drop("_prospecto"))
     ids = accepted.select(F.col("_prospecto").alias("id"), F.col("id").alias("empresa_id"))
     history = prospects.extract_history(matched).join(ids, "id").select(
