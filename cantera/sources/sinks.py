@@ -2,10 +2,11 @@
 
 Parquet files cannot be updated in place, so every change produces a new
 snapshot written to a new folder, never over the one being read. Logs are
-append-only and partitioned by day and batch id. A batch that committed leaves
-a marker under ``_batches/`` (a folder Parquet readers skip), and replaying it
-writes nothing; a batch that failed before its marker is rewritten over its own
-partitions only, so in either case a replay adds nothing.
+append-only: each batch owns the folder ``batch_id=<id>`` under the log,
+partitioned by day inside it. A batch that committed leaves a marker under
+``_batches/`` (a folder Parquet readers skip), and replaying it writes nothing;
+a batch that failed before its marker is rewritten over its own folder only, so
+in either case a replay adds nothing.
 """
 
 from __future__ import annotations
@@ -44,27 +45,25 @@ def batch_committed(spark: SparkSession, path: str, batch_id: str) -> bool:
 
 
 def append_log(df: DataFrame, path: str, batch_id: str, day: Column) -> bool:
-    """Append a batch of log rows to a log partitioned by ``dia`` and ``batch_id``.
+    """Append a batch of log rows to the log at ``path``, partitioned by batch and ``dia``.
 
     A batch id that already committed is skipped: the log is left as it is
-    and False is returned. Otherwise the rows are written with dynamic
-    partition overwrite, so only this batch's (day, batch) partitions are
-    replaced (a retry after a failed attempt leaves no partial rows) and
-    other batches are never touched; then the batch's marker is written and
-    True is returned. A batch id names its rows: a replay with other rows
-    under the same id is still skipped.
+    and False is returned. Otherwise the rows overwrite the batch's own
+    folder (a retry after a failed attempt leaves no partial rows; other
+    batches are never touched), one file per day after a rebalance on the
+    day, then the batch's marker is written and True is returned. A batch id
+    names its rows: a replay with other rows under the same id is still
+    skipped.
     """
     spark = df.sparkSession
     if batch_committed(spark, path, batch_id):
         return False
     (
         df.withColumn("dia", day)
-        .withColumn("batch_id", F.lit(batch_id))
         .hint("rebalance", "dia")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dia", "batch_id")
-        .parquet(path)
+        .partitionBy("dia")
+        .parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
     )
     spark.createDataFrame([(batch_id,)], "value string").coalesce(1).write.mode("overwrite").text(
         _batch_marker(path, batch_id)
@@ -73,4 +72,5 @@ def append_log(df: DataFrame, path: str, batch_id: str, day: Column) -> bool:
 
 
 def read_log(spark, path: str) -> DataFrame:
+    """The whole log, with its ``batch_id`` and ``dia`` partition columns."""
     return spark.read.parquet(path)
