@@ -97,15 +97,17 @@ def _best_at(ls: DataFrame, rs: DataFrame, t: Decimal) -> DataFrame:
         "*", F.posexplode("p_r").alias("i_r", "gram_rank")
     )
     size_ok = (F.col("n_r") >= F.lit(t) * F.col("n_l")) & (F.col("n_l") >= F.lit(t) * F.col("n_r"))
-    needed = F.lit(t / (1 + t)) * (F.col("n_l") + F.col("n_r"))
+    # Jaccard >= t needs an overlap of t / (1 + t) * (n_l + n_r); multiplied
+    # out, so no rounded quotient decides a pair that sits on the bound.
     room = F.least(F.col("n_l") - F.col("i_l"), F.col("n_r") - F.col("i_r"))
+    room_ok = room * F.lit(1 + t) >= F.lit(t) * (F.col("n_l") + F.col("n_r"))
     # Both prefixes are sorted, so this rank is the first shared one exactly
     # when no smaller rank of the left prefix occurs in the right prefix.
     first_shared = ~F.arrays_overlap(F.slice("p_l", 1, F.col("i_l")), "p_r")
     inter = F.size(F.array_intersect("f_l", "f_r"))
     pairs = (
         lp.join(rp, "gram_rank")
-        .where(size_ok & (room >= needed) & first_shared)
+        .where(size_ok & room_ok & first_shared)
         .select("g", "rk", inter.alias("inter"), (F.col("n_l") + F.col("n_r")).alias("_sum"))
         .withColumn("uni", F.col("_sum") - F.col("inter"))
         .where(F.col("inter") >= F.lit(t) * F.col("uni"))
@@ -122,7 +124,7 @@ def best_similar(
     right_key: str,
     right_text: str,
     threshold=Decimal("0.3"),
-    levels=(Decimal("0.8"), Decimal("0.5")),
+    levels=(Decimal("0.8"), Decimal("0.65"), Decimal("0.5")),
 ) -> DataFrame:
     """For each left row, the most similar right row (ties to the smaller right key).
 
