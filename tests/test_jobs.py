@@ -126,7 +126,9 @@ def _py_iso(text):
     return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def test_extract_history_matches_python(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_extract_history_matches_python(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     rows = device.extract_history(spark, sf001).collect()
     got = Counter((r.id, r.pos, r.tipo, r.texto, r.actor_tipo, r.creado) for r in rows)
     want = Counter()
@@ -140,7 +142,9 @@ def test_extract_history_matches_python(spark, sf001):
     assert got == want
 
 
-def test_import_report_reconciles_with_matching(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_import_report_reconciles_with_matching(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     report = device.import_report(spark, sf001).collect()
     assert len(report) == 1
     matched = device._matched(spark, sf001)
@@ -176,7 +180,9 @@ def _frame(df):
     }
 
 
-def test_company_audit_diff_matches_python_diff(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_company_audit_diff_matches_python_diff(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     before = spark.read.parquet(os.path.join(sf001, "empresas.parquet"))
     after, _ = device.merged_companies(spark, sf001)
     cols = [c for c in before.columns]
