@@ -5,19 +5,23 @@ micro-batch runs ``apply_batch`` through ``foreachBatch``:
 
 1. the batch's usable changes (no pull echoes, no deletes, an id) are reduced
    to the greatest ``seq`` per prospect id;
-2. they are compared with the winners stored by earlier batches, and only a
-   change with a greater ``seq`` wins, so a late, older change loses whatever
-   its arrival time;
+2. they are compared with the winners stored by earlier batches for the same
+   ids only (a semi-join before any aggregation), and only a change with a
+   greater ``seq`` wins, so a late, older change loses whatever its arrival
+   time;
 3. the new winners are written as this batch's partition of the winners
-   table, one audit row per applied change is appended to the audit log, and
-   the companies snapshot is rebuilt from the base table and all winners.
-
-Every output is keyed by the batch (epoch) id and written with dynamic
-partition overwrite, so a batch replayed after a failure replaces its own
-output instead of adding to it; the stream's checkpoint records which batches
-are done, so a restart resumes without loss or double application. The
-result therefore equals the batch merge over the whole feed, for any split of
-the feed into batches.
+   table and one audit row per applied change is appended to the audit log.
+
+A micro-batch therefore writes in proportion to its own changes, never the
+companies table. The synced companies are the base table merged with the
+winners (``synced_companies``), built when they are read or compacted.
+
+Every output is keyed by the batch (epoch) id: a batch replayed after a
+failure replaces its own winners partition and its audit rows are written
+once, and the stream's checkpoint records which batches are done, so a
+restart resumes without loss or double application. The result therefore
+equals the batch merge over the whole feed, for any split of the feed into
+batches.
 """
 
 from __future__ import annotations
@@ -40,13 +44,21 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def stored_winners(spark: SparkSession, out: str, before_epoch: int | None = None) -> DataFrame | None:
-    """The winning sync row per prospect id over the batches stored so far."""
+def stored_winners(
+    spark: SparkSession, out: str, before_epoch: int | None = None, keys: DataFrame | None = None
+) -> DataFrame | None:
+    """The winning sync row per prospect id over the batches stored so far.
+
+    With ``keys`` (a frame of ``origen_local_id``), only those ids are looked
+    up: the stored rows are semi-joined to them before the aggregation.
+    """
     table = _read_or_none(spark, f"{out}/winners")
     if table is None:
         return None
     if before_epoch is not None:
         table = table.where(F.col("epoch") < before_epoch)
+    if keys is not None:
+        table = table.join(keys.select("origen_local_id").distinct(), "origen_local_id", "left_semi")
     cols = [c for c in table.columns if c not in ("origen_local_id", "epoch")]
     return (
         table.groupBy("origen_local_id")
@@ -60,7 +72,7 @@ def apply_batch(
 ) -> None:
     """Apply one micro-batch of feed rows (see the module notes)."""
     incoming = prospects.sync_rows(batch)
-    previous = stored_winners(spark, out, before_epoch=epoch)
+    previous = stored_winners(spark, out, before_epoch=epoch, keys=incoming)
     if previous is None:
         applied = incoming.withColumn("_nuevo", F.lit(True))
     else:
@@ -93,15 +105,6 @@ def apply_batch(
         stamp.alias("creado"),
     )
     append_log(audit, f"{out}/audit_log", f"epoch-{epoch}", utc_date(stamp))
-    winners = stored_winners(spark, out, before_epoch=epoch + 1)
-    merged, _ = prospects.merge_device_changes(base_companies, winners, as_of)
-    (
-        merged.withColumn("epoch", F.lit(epoch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(f"{out}/empresas")
-    )
 
 
 def run_device_sync(
@@ -133,6 +136,17 @@ def run_device_sync(
     query.awaitTermination()
 
 
+def synced_companies(
+    spark: SparkSession, out: str, base_companies: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The companies after every synced change: the base table merged with all stored winners."""
+    winners = stored_winners(spark, out)
+    if winners is None:
+        return base_companies
+    merged, _ = prospects.merge_device_changes(base_companies, winners, as_of)
+    return merged
+
+
 def sync_result(spark: SparkSession, out: str, base_companies: DataFrame) -> DataFrame:
     """The synced values per prospect id after the stream, with the company each updates."""
     winners = stored_winners(spark, out)

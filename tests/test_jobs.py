@@ -315,3 +315,35 @@ def test_lead_model_separates_held_out_outcomes(spark):
 def test_output_dirs_are_fresh(spark):
     a, b = new_output_dir(spark, "x"), new_output_dir(spark, "x")
     assert a != b
+
+
+# --- continuous device sync -------------------------------------------------------
+
+
+def test_device_stream_equals_batch_merge_for_any_split(spark, sf001):
+    from cantera.operators import prospects
+    from cantera.streaming import device_sync
+
+    feed = spark.read.parquet(os.path.join(sf001, "cambios_dispositivo.parquet"))
+    empresas = spark.read.parquet(os.path.join(sf001, "empresas.parquet"))
+    work = new_output_dir(spark, "test_stream")
+    # Newest changes arrive first, the oldest last, so late files carry older seqs.
+    bounds = feed.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    parts = [
+        feed.where(F.col("seq") > bounds[1]),
+        feed.where((F.col("seq") > bounds[0]) & (F.col("seq") <= bounds[1])),
+        feed.where(F.col("seq") <= bounds[0]),
+    ]
+    for part in parts:
+        # One file per part, written in arrival order; each becomes one micro-batch.
+        part.coalesce(1).write.mode("append").parquet(f"{work}/feed")
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+    device_sync.run_device_sync(spark, f"{work}/feed", empresas, out, checkpoint, max_files_per_trigger=1)
+    device_sync.run_device_sync(spark, f"{work}/feed", empresas, out, checkpoint, max_files_per_trigger=1)
+    streamed = device_sync.synced_companies(spark, out, empresas).drop("actualizado")
+    batch, _ = prospects.merge_device_changes(empresas, prospects.sync_rows(feed))
+    batch = batch.drop("actualizado")
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
+    audit = read_log(spark, f"{out}/audit_log")
+    assert audit.select("batch_id").distinct().count() == 3
