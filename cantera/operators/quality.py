@@ -107,6 +107,14 @@ def signal_rules() -> dict[str, Column]:
     }
 
 
+def history_rules() -> dict[str, Column]:
+    return {
+        "actor_invalido": _not_in("actor_tipo", ACTOR_TYPES),
+        "empresa_null": F.col("empresa_id").isNull(),
+        "tipo_null": F.col("tipo").isNull(),
+    }
+
+
 def evidence_rules() -> dict[str, Column]:
     return {
         "sin_fuente": F.col("url").isNull() & F.col("identificador").isNull(),
@@ -393,6 +401,15 @@ CHECK_SIGNAL_ROWS_SQL = _rules_sql(
     },
 )
 
+CHECK_HISTORY_ROWS_SQL = _rules_sql(
+    "empresa_historial",
+    {
+        "actor_invalido": "(actor_tipo is null or actor_tipo not in ('humano','agente','sistema'))",
+        "empresa_null": "empresa_id is null",
+        "tipo_null": "tipo is null",
+    },
+)
+
 CHECK_EVIDENCE_ROWS_SQL = _rules_sql(
     "evidencias",
     {

@@ -40,6 +40,12 @@ def check_signal_rows(spark: SparkSession, root: str) -> DataFrame:
     return write_checked(spark, flagged, "senales")
 
 
+def check_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Company history rows whose actor type is unknown or that lack a company or a type."""
+    flagged = quality.with_violations(Tables(spark, root).empresa_historial, quality.history_rules())
+    return write_checked(spark, flagged, "empresa_historial")
+
+
 def check_evidence_rows(spark: SparkSession, root: str) -> DataFrame:
     flagged = quality.with_violations(Tables(spark, root).evidencias, quality.evidence_rules())
     return write_checked(spark, flagged, "evidencias")
