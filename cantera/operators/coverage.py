@@ -297,6 +297,42 @@ select id as localidad_id, nombre, ultimo_barrido,
 from localidades order by ultimo_barrido asc nulls first, id asc limit 100
 """
 
+def coverage_gaps(coverage: DataFrame, k: int = 100) -> DataFrame:
+    """The k localities with the most firms still to find, for planning discovery.
+
+    ``coverage`` is the per-locality, per-source coverage. Sources whose
+    method is ``sin_datos`` are ignored; each locality keeps the source that
+    leaves the most firms to find (ties by source name), and localities are
+    ranked by that count, then id. The per-locality pick is a window over a
+    locality's few sources; the top-k is a distributed ordered take and the
+    rank is numbered over at most k rows.
+    """
+    per_place = Window.partitionBy("localidad_id").orderBy(F.col("pendientes").desc(), F.col("fuente_nombre").asc())
+    best = (
+        coverage.where((F.col("pendientes") > 0) & (F.col("metodo") != "sin_datos"))
+        .withColumn("_r", F.row_number().over(per_place))
+        .where(F.col("_r") == 1)
+    )
+    order = [F.col("pendientes").desc(), F.col("localidad_id").asc()]
+    cols = ["localidad_id", "localidad", "partido", "provincia", "fuente_nombre", "estimadas", "encontradas", "pendientes", "cobertura_pct"]
+    top = best.select(*cols).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rango"), *cols)
+
+
+COVERAGE_GAPS_SQL = f"""
+with c as ({LOCALITY_COVERAGE_SQL}),
+b as (
+  select *, row_number() over (partition by localidad_id order by pendientes desc, fuente_nombre asc) as r
+  from c where pendientes > 0 and metodo <> 'sin_datos'
+)
+select row_number() over (order by pendientes desc, localidad_id asc)::integer as rango,
+       localidad_id, localidad, partido, provincia, fuente_nombre, estimadas, encontradas, pendientes, cobertura_pct
+from b where r = 1
+order by pendientes desc, localidad_id asc
+limit 100
+"""
+
+
 # Tables counted by the census, in report order.
 CENSUS_TABLES = (
     "provincias",

@@ -35,3 +35,8 @@ def stalest_localities(spark: SparkSession, root: str) -> DataFrame:
 def table_census(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return coverage.table_census({name: t.get(name) for name in coverage.CENSUS_TABLES})
+
+
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 localities with the most firms still to find against their best-backed source."""
+    return coverage.coverage_gaps(locality_coverage(spark, root), k=100)
