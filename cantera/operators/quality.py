@@ -16,7 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cantera.functions.keys import domain_key, is_valid_cuit
+from cantera.functions.keys import domain_key, is_valid_cuit, raw_domain
+from cantera.functions.money import ratio
 
 # Enum domains of the store.
 COMPANY_STATES = ("no_investigada", "investigada", "calificada", "cliente", "descartada")
@@ -428,3 +429,42 @@ CHECK_DENOMINATOR_ROWS_SQL = _rules_sql(
         "clave_repetida": "repetida",
     },
 )
+
+
+def evidence_by_source(evidencias: DataFrame, hallazgos: DataFrame) -> DataFrame:
+    """Evidence per type and source domain: how much, how much verified, how much backs accepted findings.
+
+    The domain is the store's domain key of the evidence URL (null when there
+    is none). Evidence is first counted per finding, type and domain, so a
+    finding with a great many pieces becomes a few rows before it meets the
+    findings; then the counts are summed per type and domain. tasa_verificacion
+    is verified over all, 4 decimals, half up.
+    """
+    per_finding = evidencias.groupBy("hallazgo_id", "tipo", raw_domain("url").alias("dominio")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("verificada")).alias("_v")
+    )
+    accepted = hallazgos.where(F.col("estado") == "aceptado").select(F.col("id").alias("hallazgo_id"), F.lit(True).alias("_acc"))
+    per_source = (
+        per_finding.join(accepted, "hallazgo_id", "left")
+        .groupBy("tipo", "dominio")
+        .agg(
+            F.sum("_n").cast("bigint").alias("evidencias"),
+            F.sum("_v").cast("bigint").alias("verificadas"),
+            F.coalesce(F.sum(F.when(F.col("_acc"), F.col("_n"))), F.lit(0)).cast("bigint").alias("de_aceptados"),
+        )
+    )
+    return per_source.withColumn("tasa_verificacion", ratio(F.col("verificadas"), F.col("evidencias"), 4, 10))
+
+
+EVIDENCE_BY_SOURCE_SQL = """
+with e as (
+  select tipo, verificada, hallazgo_id,
+         nullif(split_part(regexp_replace(regexp_replace(lower(coalesce(url, '')), '^https?://', ''), '^www\\.', ''), '/', 1), '') as dominio
+  from evidencias
+), a as (select id from hallazgos where estado = 'aceptado')
+select e.tipo, e.dominio, count(*)::bigint as evidencias, (count(*) filter (where verificada))::bigint as verificadas,
+       count(a.id)::bigint as de_aceptados,
+       (((20000 * count(*) filter (where verificada) + count(*)) // (2 * count(*))) * 0.0001)::decimal(10,4) as tasa_verificacion
+from e left join a on a.id = e.hallazgo_id
+group by e.tipo, e.dominio
+"""

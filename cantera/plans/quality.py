@@ -86,3 +86,9 @@ def company_domain_key(spark: SparkSession, root: str) -> DataFrame:
 
 def place_fold_key(spark: SparkSession, root: str) -> DataFrame:
     return keys.place_fold_keys(Tables(spark, root).localidades)
+
+
+def evidence_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence counts, verification rate and support of accepted findings per type and source domain."""
+    t = Tables(spark, root)
+    return quality.evidence_by_source(t.evidencias, t.hallazgos)
