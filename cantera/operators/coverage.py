@@ -2,7 +2,9 @@
 
 Geography (provinces, districts, localities and their denominators) is a fixed
 dimension: a country has a bounded number of places whatever the number of
-companies, so these tables are broadcast. Companies and missions are facts:
+companies, so Spark's size check (the planner's estimate, then the size AQE
+measures at run time) broadcasts them, and falls back to a shuffle join if a
+geography ever outgrows the threshold. Companies and missions are facts:
 they are reduced to one row per locality (partial, map-side aggregation) before
 they meet the geography, so no fact row is ever shuffled more than once.
 """
@@ -57,8 +59,8 @@ def locality_coverage(
             "ultimo_barrido",
             "tipos_barridos",
         )
-        .join(F.broadcast(partidos.select(F.col("id").alias("partido_id"), F.col("nombre").alias("partido"), "provincia_id")), "partido_id")
-        .join(F.broadcast(provincias.select(F.col("id").alias("provincia_id"), F.col("nombre").alias("provincia"))), "provincia_id")
+        .join(partidos.select(F.col("id").alias("partido_id"), F.col("nombre").alias("partido"), "provincia_id"), "partido_id")
+        .join(provincias.select(F.col("id").alias("provincia_id"), F.col("nombre").alias("provincia")), "provincia_id")
     )
     sources = denominadores.where(F.col("localidad_id").isNotNull() & F.col("tipo_empresa").isNull()).select(
         "localidad_id",
@@ -69,7 +71,7 @@ def locality_coverage(
         F.lit(True).alias("_has_source"),
     )
     counts = _company_counts(empresas)
-    joined = places.join(F.broadcast(sources), "localidad_id", "left").join(counts, "localidad_id", "left")
+    joined = places.join(sources, "localidad_id", "left").join(counts, "localidad_id", "left")
     enc = F.coalesce(F.col("encontradas"), F.lit(0))
     pct = F.when(
         F.col("estimadas").isNotNull() & (F.col("estimadas") != 0) & (F.col("metodo") != "sin_datos"),
@@ -143,12 +145,12 @@ def coverage_by_district(
     )
     per_locality = (
         localidades.select(F.col("id").alias("localidad_id"), "partido_id", "ultimo_barrido")
-        .join(F.broadcast(best_source), "localidad_id", "left")
+        .join(best_source, "localidad_id", "left")
         .join(_company_counts(empresas).select("localidad_id", "encontradas"), "localidad_id", "left")
     )
     areas = (
-        F.broadcast(provincias.select(F.col("id").alias("provincia_id")))
-        .join(F.broadcast(partidos.select(F.col("id").alias("partido_id"), "provincia_id")), "provincia_id", "left")
+        provincias.select(F.col("id").alias("provincia_id"))
+        .join(partidos.select(F.col("id").alias("partido_id"), "provincia_id"), "provincia_id", "left")
         .join(per_locality, "partido_id", "left")
     )
     rolled = areas.rollup("provincia_id", "partido_id").agg(
@@ -227,7 +229,7 @@ def sweep_status(
         .otherwise("parcial")
     )
     return (
-        localidades.join(F.broadcast(partidos.select(F.col("id").alias("partido_id"))), "partido_id", "left_semi")
+        localidades.join(partidos.select(F.col("id").alias("partido_id")), "partido_id", "left_semi")
         .join(running, "id", "left")
         .select(
             F.col("id").alias("localidad_id"),

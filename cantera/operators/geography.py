@@ -1,7 +1,8 @@
 """Loading the four-level geography: official files and nested lists.
 
 Provinces, districts and localities are a fixed dimension (a country has a
-bounded number of places), so the parent tables are broadcast to the loads.
+bounded number of places), so Spark's size check broadcasts the parent tables
+to the loads, with a shuffle join beyond its threshold.
 Every load is an upsert on the natural key, so loading the same files twice
 changes nothing; rows whose parent is missing are returned as rejects
 instead of vanishing.
@@ -41,7 +42,7 @@ def load_districts(
     Buenos Aires are ``partido``, all others ``departamento``. The key is
     (province, name); for a repeated key the greatest census code wins.
     """
-    prov = F.broadcast(provincias.select(F.col("id").alias("provincia_id"), fold_key("nombre").alias("_pk")))
+    prov = provincias.select(F.col("id").alias("provincia_id"), fold_key("nombre").alias("_pk"))
     rows = csv.select(
         fold_key(_first_present(csv, "provincia_nombre", "provincia")).alias("_pk"),
         _first_present(csv, "id", "codigo").alias("codigo_indec"),
@@ -75,10 +76,10 @@ def load_localities(
     ``departamento``); the centroid becomes decimal(9,6) (unparsable is
     null). The key is (district, name).
     """
-    parents = F.broadcast(
-        partidos.where(F.col("codigo_indec").isNotNull()).groupBy(F.col("codigo_indec").alias("_dep")).agg(
-            F.max("id").alias("partido_id")
-        )
+    parents = (
+        partidos.where(F.col("codigo_indec").isNotNull())
+        .groupBy(F.col("codigo_indec").alias("_dep"))
+        .agg(F.max("id").alias("partido_id"))
     )
     rows = csv.select(
         _first_present(csv, "departamento_id", "departamento").alias("_dep"),
@@ -127,7 +128,7 @@ def flatten_geography(nested: DataFrame, provincias: DataFrame) -> DataFrame:
     provincia, provincia_id, partido, tipo and localidad (null for a district
     listed with no localities).
     """
-    prov = F.broadcast(provincias.select(F.col("id").alias("provincia_id"), fold_key("nombre").alias("_pk")))
+    prov = provincias.select(F.col("id").alias("provincia_id"), fold_key("nombre").alias("_pk"))
     districts = nested.select("provincia", F.explode("partidos").alias("partido", "localidades"))
     rows = districts.select("provincia", "partido", F.explode_outer("localidades").alias("localidad"))
     return rows.withColumn("_pk", fold_key("provincia")).join(prov, "_pk", "left").select(

@@ -342,7 +342,7 @@ def distinct_domains_approx(empresas: DataFrame, exact_below: int = 1000, rsd: f
     approx = doms.groupBy("provincia_id").agg(F.approx_count_distinct("dominio", rsd).alias("_approx"))
     small = approx.where(F.col("_approx") < 2 * exact_below).select(F.col("provincia_id").alias("_p"))
     exact = (
-        doms.join(F.broadcast(small), doms["provincia_id"].eqNullSafe(small["_p"]), "left_semi")
+        doms.join(small, doms["provincia_id"].eqNullSafe(small["_p"]), "left_semi")
         .groupBy("provincia_id")
         .agg(F.count_distinct("dominio").alias("_exact"))
         .withColumnRenamed("provincia_id", "_p")
