@@ -153,7 +153,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         "deleted-lines",
     )
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    return docs.join(gone, document_key() == F.col("gone_key"), "left").select(
+    # texts move by shuffle at every size: a small list of deletions would be broadcast, a large one not
+    return docs.join(gone.hint("merge"), document_key() == F.col("gone_key"), "left").select(
         *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),
     )
