@@ -17,11 +17,13 @@ def round_half_up(value: Column, scale: int, precision: int) -> Column:
 
 
 def ratio(numerator: Column, denominator: Column, scale: int, precision: int) -> Column:
-    """numerator / denominator rounded half up, null when the denominator is 0 or null.
+    """numerator / denominator rounded half up, null when the denominator is 0 or null
+    or the result has more digits than the column.
 
     Both sides are cast to decimal first, so the division is decimal
     arithmetic (14 fractional digits kept) rather than a double.
     """
     num = numerator.cast("decimal(24,6)")
     den = denominator.cast("decimal(22,6)")
-    return F.when(den != 0, round_half_up(F.try_divide(num, den), scale, precision))
+    quotient = F.round(F.try_divide(num, den), scale)
+    return F.when(den != 0, quotient.try_cast(f"decimal({precision},{scale})"))

@@ -47,7 +47,8 @@ def locality_coverage(
     One row per locality and matching denominator (locality-level, no company
     type); sources are never added together. A locality with no such source
     gives one row with null source fields. ``cobertura_pct`` is null for a
-    missing or zero estimate or method ``sin_datos`` and may pass 100;
+    missing or zero estimate, method ``sin_datos`` or a value of 100,000 or more
+    (which the column cannot hold), and may pass 100;
     ``pendientes`` is floored at 0 and null only with no denominator.
     Localities whose district or province is missing are dropped.
     """

@@ -8,7 +8,7 @@ whatever the volume of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Role grants of the store: table, role, allowed actions. Anything else is
@@ -72,26 +72,21 @@ def audit_writes(write_log: DataFrame, grants: DataFrame) -> DataFrame:
     write is denied by default (``sin_permiso``); a person's new mission must
     also say it was created by a person (``creada_por_invalida``).
     """
-    allowed = write_log.join(F.broadcast(grants), ["table_name", "role", "action"], "left_semi")
-    denied = write_log.join(F.broadcast(grants), ["table_name", "role", "action"], "left_anti").withColumn(
-        "motivo", F.lit("sin_permiso")
-    )
+    keys = ["table_name", "role", "action"]
+    known = write_log.join(F.broadcast(grants.select(*keys).distinct().withColumn("_allowed", F.lit(True))), keys, "left")
     human_mission = (
         (F.col("table_name") == "misiones") & (F.col("role") == "authenticated") & (F.col("action") == "insert")
     )
-    bad_creator = allowed.where(
-        human_mission & ~F.coalesce(F.get_json_object("payload", "$.creada_por") == "humano", F.lit(False))
-    ).withColumn("motivo", F.lit("creada_por_invalida"))
-    return denied.unionByName(bad_creator)
+    by_person = F.coalesce(F.get_json_object("payload", "$.creada_por") == "humano", F.lit(False))
+    reason = F.when(F.col("_allowed").isNull(), "sin_permiso").when(human_mission & ~by_person, "creada_por_invalida")
+    return known.withColumn("motivo", reason).where(F.col("motivo").isNotNull()).drop("_allowed")
 
 
 def traffic_sources(page_events: DataFrame) -> DataFrame:
     """Visits and demo conversions per traffic source of the landing page.
 
     The source is ``utm_source``, else the referrer's host, else ``directo``.
-    Returns visitas, conversiones, tasa (conversions per visit, 4 decimals)
-    and rango (dense rank by conversions, then visits). One partial
-    aggregation; the ranking runs over one row per source.
+    Returns visitas, conversiones and tasa (conversions per visit, 4 decimals).
     """
     host = F.regexp_extract(F.coalesce(F.col("referrer"), F.lit("")), r"^[a-z]+://([^/:?#]+)", 1)
     source = F.coalesce(
@@ -102,7 +97,6 @@ def traffic_sources(page_events: DataFrame) -> DataFrame:
     per_source = page_events.groupBy(source.alias("fuente")).agg(
         F.count(F.lit(1)).alias("visitas"), F.count_if(F.col("is_conversion")).alias("conversiones")
     )
-    rank = F.dense_rank().over(Window.orderBy(F.col("conversiones").desc(), F.col("visitas").desc()))
     return per_source.select(
         "fuente",
         "visitas",
@@ -110,5 +104,4 @@ def traffic_sources(page_events: DataFrame) -> DataFrame:
         F.round(F.col("conversiones").cast("decimal(20,0)") / F.col("visitas").cast("decimal(20,0)"), 4)
         .cast("decimal(10,4)")
         .alias("tasa"),
-        rank.alias("rango"),
     )

@@ -30,6 +30,7 @@ from cantera.functions.time import DEFAULT_AS_OF, instant
 from cantera.operators import prospects
 from cantera.operators.geography import natural_id
 from cantera.operators.quality import find_key_conflicts
+from cantera.session import durable
 
 # Import reads the stage as written (case-sensitive), unlike the sync.
 IMPORT_STAGES = (
@@ -132,6 +133,7 @@ def enrich(empresas: DataFrame, rows: DataFrame, mode: str = "overwrite", as_of:
         else:
             value = F.coalesce(incoming, current)
         out[f] = F.when(F.col("_hit"), value.cast(empresas.schema[f].dataType)).otherwise(current)
+    out["nombre_normalizado"] = F.when(F.col("_hit"), name_key("nombre")).otherwise(F.col("nombre_normalizado"))
     out["dominio"] = F.when(F.col("_hit"), domain_key(out["web"])).otherwise(F.col("dominio"))
     out["actualizado"] = F.when(F.col("_hit"), instant(as_of)).otherwise(F.col("actualizado"))
     return joined.select(*[out.get(c, F.col(c)).alias(c) for c in empresas.columns])
@@ -152,18 +154,20 @@ def import_prospects(
     calling this runs those two Spark jobs, and every output then starts from
     them instead of recomputing the matching.
     """
-    matched = prospects.match_prospects(cards, empresas).checkpoint()
+    matched = durable(prospects.match_prospects(cards, empresas))
     zone_text = cards.where(F.col("zona").isNotNull()).select("zona").distinct()
     zones = prospects.resolve_zones(zone_text, localidades, partidos)
     rows = company_fields(matched, zones, as_of)
     created = new_companies(rows, empresas, as_of)
+    enriched = enrich(empresas, rows, mode, as_of)
+    # uniqueness holds on the merged table: stored keys are stale, and enriched companies may have gained a domain
     keyed = created.select("id", "dominio", F.lit(1).alias("_nuevo")).unionByName(
-        empresas.select("id", "dominio", F.lit(0).alias("_nuevo"))
+        enriched.select("id", domain_key("web").alias("dominio"), F.lit(0).alias("_nuevo"))
     ).where(F.col("dominio").isNotNull())
     conflicts = find_key_conflicts(keyed, ["dominio"], ["_nuevo"]).where(F.col("_nuevo") == 1)
     rejects = conflicts.select("id", F.lit("dominio_repetido").alias("motivo"), "superviviente")
-    accepted = created.join(rejects.select("id"), "id", "left_anti").checkpoint()
-    companies = enrich(empresas, rows, mode, as_of).unionByName(accepted.drop("_prospecto"))
+    accepted = durable(created.join(rejects.select("id"), "id", "left_anti"))
+    companies = enriched.unionByName(accepted.drop("_prospecto"))
     ids = accepted.select(F.col("_prospecto").alias("id"), F.col("id").alias("empresa_id"))
     history = prospects.extract_history(matched).join(ids, "id").select(
         "empresa_id", "tipo", "texto", "actor_tipo", F.coalesce("creado", instant(as_of)).alias("creado"), "pos"

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cantera.functions.keys import GENERIC_DOMAINS, domain_key, fold_key, name_key
+from cantera.functions.keys import domain_key, fold_key, name_key
 from cantera.functions.time import DEFAULT_AS_OF, instant
 
 
@@ -43,16 +43,6 @@ def canonicalize_companies(empresas: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     )
 
 
-_GENERIC_SQL_LIST = ", ".join(f"'{d}'" for d in GENERIC_DOMAINS)
-
-COMPANY_DOMAIN_KEY_SQL = f"""
-with d as (
-  select id, nullif(split_part(regexp_replace(regexp_replace(lower(coalesce(web, '')), '^https?://', ''), '^www\\.', ''), '/', 1), '') as dominio
-  from empresas
-)
-select id, case when dominio in ({_GENERIC_SQL_LIST}) then null else dominio end as dominio from d
-"""
-
 PLACE_FOLD_KEY_SQL = """
 select id, trim(regexp_replace(regexp_replace(strip_accents(lower(coalesce(nombre, ''))), '[^a-z0-9 ]', ' ', 'g'), ' +', ' ', 'g')) as clave
 from localidades

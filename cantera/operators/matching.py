@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from cantera.functions.keys import cuit_digits, domain_key
 from cantera.functions.money import ratio
 from cantera.functions.trigrams import trigram_set
+from cantera.session import durable
 
 
 def spread_nulls(key: Column, salt: Column) -> Column:
@@ -154,17 +155,17 @@ def best_similar(
     # Sets, ranks and each level's result feed later steps: they are
     # checkpointed (written to the shared checkpoint folder) so each is
     # computed once and later steps start from durable data.
-    left_sets, right_sets = left_sets.checkpoint(), right_sets.checkpoint()
+    left_sets, right_sets = durable(left_sets), durable(right_sets)
     exact = left_sets.join(right_sets, "g").select("g", "rk", F.size("g").alias("inter"), F.size("g").alias("uni"))
     open_sets = left_sets.join(right_sets.select("g"), "g", "left_anti")
     ranks = _gram_ranks(open_sets.unionAll(right_sets.select("g")))
     ls = _ranked_sets(open_sets, ranks).select("g", F.col("full").alias("f_l"), F.col("n").alias("n_l"))
     rs = _ranked_sets(right_sets, ranks, keys=("g", "rk")).select("rk", F.col("full").alias("f_r"), F.col("n").alias("n_r"))
-    ls, rs = ls.checkpoint(), rs.checkpoint()
+    ls, rs = durable(ls), durable(rs)
     found = [exact]
     remaining = ls
     for step in steps:
-        best = _best_at(remaining, rs, step).checkpoint()
+        best = durable(_best_at(remaining, rs, step))
         found.append(best.select("g", "b.rk", "b.inter", "b.uni"))
         if step != steps[-1]:
             remaining = remaining.join(best.select("g"), "g", "left_anti")
@@ -233,9 +234,11 @@ def triage_findings(hallazgos: DataFrame, empresas: DataFrame, threshold=Decimal
         .groupBy("_dk")
         .agg(F.max("id").alias("_by_dom"))
     )
+    # Null-safe comparison makes Spark shuffle both sides anew, though the lookups
+    # were just grouped by these keys; only then can it split a hot key's partition.
     keyed = (
-        raw.join(by_cuit, spread_nulls(F.col("_cuit"), F.col("id")) == F.col("_ck"), "left")
-        .join(by_dom, spread_nulls(F.col("_dom"), F.col("id")) == F.col("_dk"), "left")
+        raw.join(by_cuit, spread_nulls(F.col("_cuit"), F.col("id")).eqNullSafe(F.col("_ck")), "left")
+        .join(by_dom, spread_nulls(F.col("_dom"), F.col("id")).eqNullSafe(F.col("_dk")), "left")
         .withColumn("_dup", F.coalesce("_by_cuit", "_by_dom"))
     )
     undecided = keyed.where(F.col("_dup").isNull()).select("id", "nombre_crudo")
@@ -254,47 +257,6 @@ def triage_findings(hallazgos: DataFrame, empresas: DataFrame, threshold=Decimal
     )
 
 
-_DOMAIN_SQL = (
-    "nullif(split_part(regexp_replace(regexp_replace(lower(coalesce({c}, '')), '^https?://', ''), '^www\\.', ''), '/', 1), '')"
-)
-_GENERIC_SQL = (
-    "('gmail.com','hotmail.com','yahoo.com','yahoo.com.ar','outlook.com','live.com','wix.com','wixsite.com',"
-    "'wordpress.com','blogspot.com','blogspot.com.ar','facebook.com','instagram.com','linkedin.com','twitter.com',"
-    "'x.com','google.com','sites.google.com','mercadolibre.com.ar','wa.me')"
-)
-
-TRIAGE_FINDINGS_SQL = f"""
-with raw as (
-  select id, nombre_crudo,
-         case when length(regexp_replace(coalesce(cuit_crudo, ''), '[^0-9]', '', 'g')) = 11
-              then regexp_replace(coalesce(cuit_crudo, ''), '[^0-9]', '', 'g') end as ck,
-         case when {_DOMAIN_SQL.format(c='web_cruda')} in {_GENERIC_SQL} then null else {_DOMAIN_SQL.format(c='web_cruda')} end as dk
-  from hallazgos where estado = 'crudo'
-), bc as (select cuit, max(id) as eid from empresas where cuit_verificado and cuit is not null group by cuit),
-ed as (select id, {_DOMAIN_SQL.format(c='web')} as d from empresas),
-bd as (select d, max(id) as eid from ed where d is not null and d not in {_GENERIC_SQL} group by d),
-dup as (
-  select raw.id, raw.nombre_crudo, coalesce(bc.eid, bd.eid) as eid from raw
-  left join bc on bc.cuit = raw.ck left join bd on bd.d = raw.dk
-),
-ft as (select t, {_TRIGRAMS_SQL.format(c='t')} as g from (select distinct nombre_crudo as t from dup where eid is null and nombre_crudo is not null)),
-et as (select id, {_TRIGRAMS_SQL.format(c='nombre')} as g from empresas where nombre is not null),
-p as (
-  select ft.t, et.id, len(list_intersect(ft.g, et.g)) as inter, len(ft.g) + len(et.g) - len(list_intersect(ft.g, et.g)) as uni
-  from ft, et where len(ft.g) > 0 and len(et.g) > 0
-), best as (
-  select t, id, inter, uni, row_number() over (partition by t order by inter::double / uni desc, id asc) as r
-  from p where inter * 10 >= 3 * uni
-)
-select d.id as hallazgo_id,
-       case when d.eid is not null then 'duplicado' when b.id is not null then 'revision' else 'validado' end as estado_nuevo,
-       d.eid as empresa_id,
-       case when d.eid is null then b.id end as candidato_de,
-       case when d.eid is null then (((20000 * b.inter + b.uni) // (2 * b.uni)) * 0.01)::decimal(5,2) end as similitud
-from dup d left join best b on b.t = d.nombre_crudo and b.r = 1
-"""
-
-
 def finding_name_hotspots(hallazgos: DataFrame, k: int = 20) -> DataFrame:
     """The k tax ids most often rediscovered in findings.
 
@@ -330,31 +292,12 @@ order by hallazgos desc, cuit asc limit 20
 """
 
 
-def distinct_domains_approx(empresas: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct company domains per province (null province is a group).
+def distinct_domains_approx(empresas: DataFrame) -> DataFrame:
+    """Distinct company domains per province (a null province is a group), counted exactly.
 
-    Every group is first sized with HyperLogLog++ (``approx_count_distinct``,
-    1% standard error, a fixed few kilobytes per group and task). Groups
-    whose estimate is small are then counted exactly from their own rows, so
-    small provinces are exact and only large ones carry the sketch's error.
+    A province whose companies have no usable domain gives no row. Domains are
+    first reduced per province and task, so a large province is shuffled as its
+    distinct domains, spread over all tasks.
     """
     doms = empresas.select("provincia_id", domain_key("web").alias("dominio")).where(F.col("dominio").isNotNull())
-    approx = doms.groupBy("provincia_id").agg(F.approx_count_distinct("dominio", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < 2 * exact_below).select(F.col("provincia_id").alias("_p"))
-    exact = (
-        doms.join(small, doms["provincia_id"].eqNullSafe(small["_p"]), "left_semi")
-        .groupBy("provincia_id")
-        .agg(F.count_distinct("dominio").alias("_exact"))
-        .withColumnRenamed("provincia_id", "_p")
-    )
-    joined = approx.join(exact, approx["provincia_id"].eqNullSafe(exact["_p"]), "left")
-    return joined.select("provincia_id", F.coalesce(F.col("_exact"), F.col("_approx")).alias("dominios"))
-
-
-DISTINCT_DOMAINS_APPROX_SQL = f"""
-with d as (
-  select provincia_id, case when {_DOMAIN_SQL.format(c='web')} in {_GENERIC_SQL} then null else {_DOMAIN_SQL.format(c='web')} end as dominio
-  from empresas
-)
-select provincia_id, count(distinct dominio)::bigint as dominios from d where dominio is not null group by provincia_id
-"""
+    return doms.groupBy("provincia_id").agg(F.count_distinct("dominio").alias("dominios"))

@@ -79,12 +79,15 @@ def cost_per_company(costos: DataFrame, hallazgos: DataFrame, fan_out: bool = Tr
     With ``fan_out`` a call linked to n findings counts n times in the spend,
     as a plain join of calls to findings would count it; without, once. The
     fan-out is computed from per-mission counts, never by materialising the
-    call-finding pairs.
+    call-finding pairs, and calls are summed per mission and month before any join.
     """
     accepted = hallazgos.where((F.col("estado") == "aceptado") & F.col("empresa_id").isNotNull()).select(
         "mision_id", "empresa_id"
     )
-    calls = costos.select("mision_id", month_start(utc_date("creado")).alias("mes"), effective_cost().alias("costo"))
+    calls = (
+        costos.groupBy("mision_id", month_start(utc_date("creado")).alias("mes"))
+        .agg(F.sum(effective_cost()).alias("costo"))
+    )
     if fan_out:
         per_mission = accepted.groupBy("mision_id").agg(F.count(F.lit(1)).alias("_n"))
         weighted = calls.join(per_mission, "mision_id", "left").select(

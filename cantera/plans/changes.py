@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cantera.functions.time import utc_date
@@ -51,21 +51,15 @@ def cascade_delete_companies(spark: SparkSession, root: str) -> DataFrame:
     before = {name: t.get(name) for name in changes.CASCADE_TABLES}
     after = changes.cascade_delete(before, ~F.col("activa"))
     out = new_output_dir(spark, "cascade_delete")
-    stats = None
+    report = []
     for name in changes.CASCADE_TABLES:
-        snapshot = write_snapshot(after[name], f"{out}/{name}")
-        part = snapshot.select(F.lit(name).alias("tabla"), F.col("_anulada"), F.lit(False).alias("_antes"))
-        orig = before[name].select(F.lit(name).alias("tabla"), F.lit(False).alias("_anulada"), F.lit(True).alias("_antes"))
-        both = part.unionByName(orig)
-        stats = both if stats is None else stats.unionByName(both)
-    senales = spark.read.parquet(f"{out}/senales").drop("_anulada")
+        # counted while the snapshot is written, so the cascade runs once for each table
+        seen = Observation(name)
+        rows = after[name].observe(seen, F.count("*").alias("restantes"), F.count_if("_anulada").alias("anuladas"))
+        write_snapshot(rows.drop("_anulada"), f"{out}/{name}")
+        left, nulled = seen.get["restantes"], seen.get["anuladas"]
+        report.append((name, before[name].count() - left, nulled, left))
+    senales = spark.read.parquet(f"{out}/senales")
     checked = quality.with_violations(senales, quality.signal_rules())
     write_snapshot(checked.withColumn("rechazada", F.size("motivos") > 0), f"{out}/senales_checked", ["rechazada"])
-    report = stats.groupBy("tabla").agg(
-        F.count_if(F.col("_antes")).alias("_n_antes"),
-        F.count_if(~F.col("_antes") & F.col("_anulada")).alias("anuladas"),
-        F.count_if(~F.col("_antes")).alias("restantes"),
-    )
-    return report.select(
-        "tabla", (F.col("_n_antes") - F.col("restantes")).alias("borradas"), "anuladas", "restantes"
-    )
+    return spark.createDataFrame(report, "tabla string, borradas long, anuladas long, restantes long")

@@ -7,6 +7,7 @@ Jobs that change a table write the new snapshot under the shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cantera.operators import missions, signals
 from cantera.session import new_output_dir
@@ -19,9 +20,11 @@ def mission_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_stale_missions(spark: SparkSession, root: str) -> DataFrame:
-    """Write the missions snapshot with stale leases released; return the released rows."""
+    """Write the missions snapshot with stale leases released, and their number; return the released rows."""
     updated, released = missions.release_stale_missions(Tables(spark, root).misiones)
-    write_snapshot(updated, new_output_dir(spark, "misiones"))
+    out = new_output_dir(spark, "misiones")
+    write_snapshot(updated, f"{out}/misiones")
+    write_snapshot(released.agg(F.count("*").alias("liberadas")), f"{out}/liberadas")
     return released
 
 
@@ -53,5 +56,5 @@ def signal_expiry(spark: SparkSession, root: str) -> DataFrame:
 def active_signals(spark: SparkSession, root: str) -> DataFrame:
     """Write the signals snapshot with expired ones marked; rank the live ones from it."""
     expired = signals.expire_signals(Tables(spark, root).senales)
-    snapshot = write_snapshot(expired, new_output_dir(spark, "senales"))
-    return signals.active_signals(snapshot.drop("vence"))
+    snapshot = write_snapshot(expired.drop("vence"), new_output_dir(spark, "senales"))
+    return signals.active_signals(snapshot)

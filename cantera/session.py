@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -56,6 +58,12 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Write the rows to the shared checkpoint folder once and continue from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, so no run writes over what it reads."""
     return f"{shared_dir(spark)}/cantera/{name}/run-{uuid.uuid4().hex[:12]}"

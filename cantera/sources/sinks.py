@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+LOG_PARTITIONS = [StructField("batch_id", StringType()), StructField("dia", DateType())]
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -28,7 +31,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # with the known schema, so that a snapshot without rows (and so without files) reads back too
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _batch_marker(path: str, batch_id: str) -> str:
@@ -71,6 +75,9 @@ def append_log(df: DataFrame, path: str, batch_id: str, day: Column) -> bool:
     return True
 
 
-def read_log(spark, path: str) -> DataFrame:
-    """The whole log, with its ``batch_id`` and ``dia`` partition columns."""
-    return spark.read.parquet(path)
+def read_log(spark: SparkSession, path: str, rows: StructType) -> DataFrame:
+    """The whole log, with its ``batch_id`` and ``dia`` partition columns.
+
+    ``rows`` is the schema of the appended rows: a log of empty batches has no file to tell it.
+    """
+    return spark.read.schema(StructType([*rows, *LOG_PARTITIONS])).parquet(path)

@@ -12,9 +12,11 @@ micro-batch runs ``apply_batch`` through ``foreachBatch``:
 3. the new winners are written as this batch's partition of the winners
    table and one audit row per applied change is appended to the audit log.
 
-A micro-batch therefore writes in proportion to its own changes, never the
-companies table. The synced companies are the base table merged with the
-winners (``synced_companies``), built when they are read or compacted.
+4. the companies that the batch touched are written, merged, as its part of the
+   companies snapshot (``companies/epoch=<id>``).
+
+A micro-batch therefore writes in proportion to its own changes. The compacted
+snapshot is the base table merged with all winners (``synced_companies``).
 
 Every output is keyed by the batch (epoch) id: a batch replayed after a
 failure replaces its own winners partition and its audit rows are written
@@ -31,12 +33,21 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cantera.functions.time import DEFAULT_AS_OF, instant, utc_date
 from cantera.operators import prospects
+from cantera.session import durable
 from cantera.sources.sinks import append_log
 
 
+AUDIT_ROWS = (
+    StructType()
+    .add("entidad_id", "string").add("accion", "string").add("actor_tipo", "string")
+    .add("entidad", "string").add("seq", "long").add("creado", "timestamp")
+)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -83,7 +94,7 @@ def apply_batch(
             .withColumn("_nuevo", F.col("_prev_seq").isNull())
             .drop("_prev_seq")
         )
-    applied = applied.checkpoint()
+    applied = durable(applied)
     (
         applied.drop("_nuevo")
         .withColumn("epoch", F.lit(epoch))
@@ -92,9 +103,10 @@ def apply_batch(
         .partitionBy("epoch")
         .parquet(f"{out}/winners")
     )
-    owners = base_companies.where(F.col("origen_local_id").isNotNull()).select(
-        "origen_local_id", F.lit(True).alias("_stored")
-    )
+    touched = durable(base_companies.join(applied.select("origen_local_id"), "origen_local_id", "left_semi"))
+    merged, _ = prospects.merge_device_changes(touched.select(*base_companies.columns), applied.drop("_nuevo"), as_of)
+    merged.write.mode("overwrite").parquet(f"{out}/companies/epoch={epoch}")
+    owners = touched.select("origen_local_id", F.lit(True).alias("_stored"))
     stamp = instant(as_of)
     audit = applied.join(owners.distinct(), "origen_local_id", "left").select(
         F.col("origen_local_id").alias("entidad_id"),

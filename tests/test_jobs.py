@@ -214,13 +214,13 @@ def test_append_log_replay_adds_nothing(spark):
     path = new_output_dir(spark, "test_log")
     for _ in range(3):
         append_log(batch, path, "b1", F.to_date("creado"))
-    log = read_log(spark, path)
+    log = read_log(spark, path, batch.schema)
     assert sorted((r.id, str(r.dia)) for r in log.collect()) == [
         ("a", "2024-01-01"), ("b", "2024-01-02"), ("c", "2024-01-02"), ("c", "2024-01-02")
     ]
     other = spark.createDataFrame([("d", dt.datetime(2024, 1, 1, 8, 0, 0))], "id string, creado timestamp")
     append_log(other, path, "b2", F.to_date("creado"))
-    assert read_log(spark, path).count() == 5
+    assert read_log(spark, path, batch.schema).count() == 5
 
 
 def test_append_audit_log_counts_each_row_once(spark, sf001):
@@ -345,5 +345,5 @@ def test_device_stream_equals_batch_merge_for_any_split(spark, sf001):
     batch = batch.drop("actualizado")
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
-    audit = read_log(spark, f"{out}/audit_log")
+    audit = read_log(spark, f"{out}/audit_log", device_sync.AUDIT_ROWS)
     assert audit.select("batch_id").distinct().count() == 3
