@@ -146,16 +146,18 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with later copies of repeated runs deleted from ``text``.
 
-    Adds ``lines_removed``. A document that was a copy as a whole keeps its row, with an empty text.
+    Adds ``lines_removed`` (in place of a column of that name). A document that was a copy as a whole keeps its row, with an empty text.
     """
     gone = saved(
         repeated_lines(docs, min_words).groupBy("key").agg(F.collect_list("line_no").alias("gone")).withColumnRenamed("key", "gone_key"),
         "deleted-lines",
     )
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    left = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     # texts move by shuffle at every size: a small list of deletions would be broadcast, a large one not
-    return docs.join(gone.hint("merge"), document_key() == F.col("gone_key"), "left").select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    rows = docs.select(document_key().alias("doc_key"), F.struct(*docs.columns).alias("row"))
+    kept_text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n")).alias("text")
+    return rows.join(gone.hint("merge"), F.col("doc_key") == F.col("gone_key"), "left").select(
+        *[kept_text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"],
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),
     )
 

@@ -173,16 +173,17 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows that share a doc_id are told apart by their order of source and size.
     """
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size"))
+    row = F.struct(*docs.columns)  # kept whole, so that its columns may have any names
     copies = plan.select("doc_id", "source", "size", "copies").select(
         F.col("doc_id").alias("planned_id"), turn.alias("planned_turn"), "copies"
     )
     return (
-        docs.withColumn("size", word_count("text"))
+        docs.select("doc_id", "source", word_count("text").alias("size"), row.alias("row"))
         .withColumn("turn", turn)
         .join(copies, F.col("doc_id").eqNullSafe(F.col("planned_id")) & (F.col("turn") == F.col("planned_turn")))
         .where("copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select(*docs.columns)
+        .select("row.*")
     )
 
 

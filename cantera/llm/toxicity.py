@@ -172,9 +172,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     return Scorer({v: float(w) for v, w in zip(voters, weights, strict=True) if w > 0}, bias)
 
 
-def with_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score``, from 0 to 1, to every row; only ``text`` goes into it."""
-    scorer = train(docs, labels)
+def score_column(scorer: Scorer) -> Column:
+    """The score, from 0 to 1, of each row's ``text``; nothing else goes into it."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -182,17 +181,18 @@ def with_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for texts in batches:
             yield pd.Series(scorer.score(texts, silent), dtype=float)
 
-    return docs.withColumn("score", score("text"))
+    return score("text")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold."""
-    return with_scores(docs, labels).where(F.col("score") < threshold).select(*docs.columns)
+    """The documents that score below the threshold, trained on the labels of ``docs``."""
+    return docs.where(score_column(train(docs, labels)) < threshold)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; ``predicted`` is 1 from THRESHOLD on."""
-    scored = with_scores(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = docs.withColumn("score", score_column(train(docs, read_table(spark, folder, "labels"))))
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

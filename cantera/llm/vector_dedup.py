@@ -151,6 +151,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
 
     ``vectors`` has vec_id, label and embedding.
     """
+    vectors = vectors.select("vec_id", "label", "embedding")
     valid = vectors.where(F.col("label").isNotNull() & usable("embedding"))
     same = ["label", "embedding"]
     classes = saved(valid.groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
