@@ -82,8 +82,8 @@ from k left join b using (empresa_id, campo) left join l using (empresa_id, camp
 
 
 def insert_missing(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add incoming rows whose key is new; existing rows stay untouched."""
-    new = incoming.join(target.select(*keys), list(keys), "left_anti")
+    """Add incoming rows whose key is new, one for each key; existing rows stay untouched."""
+    new = incoming.join(target.select(*keys), list(keys), "left_anti").dropDuplicates(list(keys))
     return target.unionByName(new, allowMissingColumns=True)
 
 

@@ -71,6 +71,27 @@ def with_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.withColumn("motivos", F.array_compact(broken))
 
 
+APPROVAL_TYPES = ("fusion", "estrategia", "denominador", "accion_externa", "autonomia", "contacto")
+APPROVAL_STATES = ("pendiente", "aprobada", "rechazada", "vencida")
+
+
+def approval_requests(log: DataFrame) -> DataFrame:
+    """The current approval requests, rebuilt from the change log: the last image of each that isn't deleted."""
+    last = F.max_by(F.struct("accion", "valor_despues"), "id").alias("last")
+    rows = log.where((F.col("entidad") == "aprobaciones") & F.col("entidad_id").isNotNull()).groupBy(F.col("entidad_id").alias("id")).agg(last)
+    fields = [F.get_json_object("last.valor_despues", f"$.{c}").alias(c) for c in ("tipo", "descripcion", "carga", "estado", "solicitada", "vence")]
+    return rows.where(~F.col("last.accion").eqNullSafe("delete")).select("id", *fields)
+
+
+def approval_rules() -> dict[str, Column]:
+    return {
+        "tipo_invalido": _not_in("tipo", APPROVAL_TYPES),
+        "estado_invalido": _not_in("estado", APPROVAL_STATES),
+        "descripcion_null": F.col("descripcion").isNull(),
+        "carga_null": F.col("carga").isNull(),
+    }
+
+
 def split_rows(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing rows without ``motivos``, rejected rows with them)."""
     bad = F.size("motivos") > 0

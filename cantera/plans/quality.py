@@ -56,6 +56,12 @@ def check_denominator_rows(spark: SparkSession, root: str) -> DataFrame:
     return write_checked(spark, flagged, "denominadores")
 
 
+def check_approval_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current approval requests, as the change log tells them, that break the store's rules."""
+    requests = quality.approval_requests(Tables(spark, root).audit_logs)
+    return write_checked(spark, quality.with_violations(requests, quality.approval_rules()), "aprobaciones")
+
+
 def company_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.company_key_conflicts(Tables(spark, root).empresas)
 

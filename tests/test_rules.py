@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cantera.functions.keys import domain_key, name_key
-from cantera.operators import coverage, importing, matching, prospects, quality, spend
+from cantera.operators import call_log, changes, coverage, importing, matching, prospects, quality, sales, spend
 from cantera.plans import device, missions
 from cantera.session import new_output_dir
 from cantera.sources.sinks import append_log, read_log, write_snapshot
@@ -136,3 +136,74 @@ def test_each_micro_batch_writes_its_companies(spark, sf001):
 def test_released_missions_are_counted(spark, sf001):
     released = missions.release_stale_missions(spark, sf001)
     assert released.count() > 0
+
+
+LOG_ROW = "id long, creado timestamp, accion string, entidad string, entidad_id string, valor_antes string, valor_despues string"
+
+
+def state(name):
+    return f'{{"estado": "{name}"}}'
+
+
+def log_rows(spark, rows):
+    moment = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(i, moment + dt.timedelta(hours=h), *rest) for i, h, *rest in rows], LOG_ROW)
+
+
+def test_sales_states(spark):
+    """Made-up log: a company is created, moves twice on one day and once ten days later."""
+    log = log_rows(spark, [
+        (1, 0, "insert", "empresas", "a", None, state("nueva")),
+        (2, 12, "update", "empresas", "a", state("nueva"), state("vista")),
+        (3, 13, "update", "empresas", "a", state("vista"), state("vista")),
+        (4, 18, "update", "empresas", "a", state("vista"), state("nueva")),
+        (5, 258, "update", "empresas", "a", state("nueva"), state("vista")),
+        (6, 259, "update", "empresas", "a", "broken", state("nueva")),
+        (7, 260, "update", "empresas", "b", state("x"), state("y")),
+    ])
+    moves = {(r.estado, r.siguiente): (r.cambios, r.medidos, r.dias_media) for r in sales.sales_state_moves(log).collect()}
+    assert moves == {("nueva", "vista"): (2, 2, 5.25), ("vista", "nueva"): (1, 1, 0.25), ("x", "y"): (1, 0, None)}
+
+    day = dt.date(2025, 1, 1)
+    seen = dt.datetime(2025, 1, 1, 19, tzinfo=dt.timezone.utc)
+    signals = [("t", "a", seen, day, 10), ("t", "a", seen, day, 9), ("t", None, seen, day, 9), ("t", "c", seen, day, 9)]
+    senales = spark.createDataFrame(signals, "tipo string, empresa_id string, fecha_deteccion timestamp, fecha_evento date, ventana_dias smallint")
+    got = {r.ventana_dias: (r.senales, r.con_empresa, r.convertidas, str(r.tasa)) for r in sales.signal_conversion(senales, log).collect()}
+    assert got == {10: (1, 1, 1, "1.0000"), 9: (3, 2, 0, "0.0000")}
+
+
+def test_approval_requests(spark):
+    """Made-up requests: mended, deleted, unreadable, and in the wrong letter case."""
+    good = '{"tipo": "fusion", "estado": "pendiente", "descripcion": "", "carga": {}}'
+    log = log_rows(spark, [
+        (1, 0, "insert", "aprobaciones", "mended", None, "{}"),
+        (2, 1, "update", "aprobaciones", "mended", "{}", good),
+        (3, 0, "insert", "aprobaciones", "gone", None, "{}"),
+        (4, 1, "delete", "aprobaciones", "gone", "{}", None),
+        (5, 0, "insert", "aprobaciones", "unreadable", None, '{"tipo": "fusion"'),
+        (6, 0, "insert", "aprobaciones", "case", None, good.replace("fusion", "Fusion").replace("{}", "null")),
+    ])
+    flagged = quality.with_violations(quality.approval_requests(log), quality.approval_rules())
+    assert {r.id: r.motivos for r in flagged.collect()} == {
+        "mended": [],
+        "unreadable": ["carga_null", "descripcion_null", "estado_invalido", "tipo_invalido"],
+        "case": ["carga_null", "tipo_invalido"],
+    }
+
+
+def test_load_calls(spark):
+    """Made-up calls: resent, retried, and one whose cost is no number."""
+    schema = "id string, request_id string, costo decimal(12,6), creado timestamp"
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    stored = spark.createDataFrame([("a", "r1", None, at), ("b", None, None, at)], schema)
+    log = [("a", "r9", "2", "2025-01-01T00:00:00Z"), ("c", "r1", "2", "2025-01-02T00:00:00Z"), ("d", "r2", "2", "2025-01-03T00:00:00Z"),
+           ("e", "r2", "2", "2025-01-02T00:00:00Z"), ("f", None, "2", "2025-01-02T00:00:00Z"), ("g", None, "2", "2025-01-02T00:00:00Z"),
+           ("h", "r3", "two", "2025-01-02T00:00:00Z"), ("g", None, "2", "2025-01-02T00:00:00Z")]
+    incoming = spark.createDataFrame(log, "id string, request_id string, costo string, creado string")
+    rows = sorted((r.id, r.insertada) for r in call_log.load_calls(stored, incoming).collect())
+    assert rows == [("a", False), ("c", False), ("d", False), ("e", True), ("f", True), ("g", False), ("g", True), ("h", False)]
+
+
+def test_insert_missing_adds_a_repeated_key_once(spark):
+    target, incoming = (spark.createDataFrame(rows, "k int, v int") for rows in ([(1, 1)], [(1, 2), (2, 3), (2, 3)]))
+    assert sorted(map(tuple, changes.insert_missing(target, incoming, ["k"]).collect())) == [(1, 1), (2, 3)]
