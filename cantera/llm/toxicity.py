@@ -8,7 +8,9 @@ probability for each training row. A linear classifier over the voters is traine
 these probabilities and scores every text as a whole.
 
 Training uses at most MAX_LABELLED labelled rows, chosen by a hash of their id; a third
-of all ids is held out and never trained on. Everything else covers all rows.
+of all ids is held out and never trained on. Everything else covers all rows. Spark
+counts the patterns and casts the votes; only these votes, as numbers, are fitted in
+one place.
 
 Defined results for odd rows: a null or empty text has no votes and gets the lowest
 score; rows without a label, or with a label for no document, train nothing; without
@@ -17,17 +19,15 @@ both classes among the labels, only the lexicon counts.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantera.llm.tables import read_table
+from cantera.llm.tables import read_table, saved
 
 MAX_LABELLED = 8_000
 THRESHOLD = 0.7
@@ -61,6 +61,17 @@ def words_of(text: str | None) -> set[str]:
     return set((text or "").lower().split())
 
 
+def votes_of(text: str | None, voters: Container[str], silent: set[str]) -> set[str]:
+    """The voters that speak up; ``silent`` remembers words that no voter looks for."""
+    votes: set[str] = set()
+    for word in words_of(text).difference(silent):
+        if found := [p for p in patterns_of(word) if p in voters]:
+            votes.update(found)
+        elif len(silent) < REMEMBERED:
+            silent.add(word)
+    return votes
+
+
 @dataclass
 class Scorer:
     """Weights of the voters' patterns; a text's score is the logistic of their sum."""
@@ -69,46 +80,44 @@ class Scorer:
     bias: float
 
     def score(self, texts: pd.Series, silent: set[str]) -> list[float]:
-        """``silent`` remembers words that no voter looks for."""
-        result = []
-        for text in texts:
-            votes: set[str] = set()
-            for word in words_of(text).difference(silent):
-                if found := [p for p in patterns_of(word) if p in self.weights]:
-                    votes.update(found)
-                elif len(silent) < REMEMBERED:
-                    silent.add(word)
-            total = self.bias + sum(self.weights[v] for v in sorted(votes))
-            result.append(float(1 / (1 + np.exp(-np.clip(total, -30, 30)))))
-        return result
-
-
-def patterns_among(names: Iterable[str]) -> Callable[[str], tuple[str, ...]]:
-    """A function that gives the patterns of a word that are among the names, and remembers them."""
-    names = set(names)
-    return cache(lambda word: tuple(p for p in patterns_of(word) if p in names))
-
-
-def choose_voters(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """The lexicon, and patterns that occur in toxic rows far more often than chance allows."""
-    lexicon = [w + " " for w in INSULTS]
-    n1, n0 = toxic.sum(), len(toxic) - toxic.sum()
-    found = Counter()
-    for words in (w for w, label in zip(texts, toxic, strict=True) if label):
-        found.update({p for word in words for p in patterns_of(word)})
-    names = sorted(p for p, n in found.items() if n > 2)
-    if not names or not n0:
-        return lexicon
-    clean = Counter()
-    looked_for = patterns_among(names)
-    for words in (w for w, label in zip(texts, toxic, strict=True) if not label):
-        clean.update(set().union(*map(looked_for, words)))
-    a, b = (np.array([c[p] for p in names], float) for c in (found, clean))
-    share = (a + b) / (n1 + n0)
-    gain = 2 * (a * np.log(a / (n1 * share)) + b * np.log(np.maximum(b, 1e-9) / (n0 * share)))
-    marked = (a / n1 > 10 * (b + 0.5) / n0) & (gain > 2 * np.log(max(2, len(names))))
-    best = np.flatnonzero(marked)[np.argsort(-gain[marked], kind="stable")][:MAX_VOTERS]
-    return sorted({*lexicon, *(names[i] for i in best)})
+        totals = [self.bias + sum(self.weights[v] for v in sorted(votes_of(t, self.weights, silent))) for t in texts]
+        return [float(1 / (1 + np.exp(-np.clip(total, -30, 30)))) for total in totals]
+
+
+def pattern_column(text: str) -> Column:
+    """The distinct patterns of a text's words, as ``patterns_of`` gives them."""
+    words = F.array_distinct(F.transform(F.split(F.lower(text), r"\s+"), lambda word: F.btrim(word, F.lit(PUNCTUATION))))
+    starts = [F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.substring(w, 1, n)) for n in STARTS]
+    return F.array_distinct(F.concat(*starts, F.transform(words, lambda w: F.concat(w, F.lit(" ")))))
+
+
+def choose_voters(rows: DataFrame, n1: int, n0: int) -> list[str]:
+    """The lexicon, and patterns that occur in toxic rows far more often than chance allows.
+
+    ``rows`` has text and toxic: ``n1`` toxic rows and ``n0`` others.
+    """
+    counts = rows.select("toxic", F.explode(pattern_column("text")).alias("pattern")).groupBy("pattern")
+    found = saved(counts.agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a > 2"), "toxic-patterns")
+    share = (F.col("a") + F.col("b")) / (n1 + n0)
+    evidence = F.col("a") * F.log(F.col("a") / (n1 * share)) + F.col("b") * F.log(F.greatest("b", F.lit(1e-9)) / (n0 * share))
+    marked = found.withColumn("gain", F.round(2 * evidence, 6)).where(
+        (F.col("a") / n1 > 10 * (F.col("b") + 0.5) / n0) & (F.col("gain") > 2 * np.log(max(2, found.count())))
+    )
+    best = marked.orderBy(F.desc("gain"), "pattern").limit(MAX_VOTERS).collect()
+    return sorted({w + " " for w in INSULTS} | {r.pattern for r in best})
+
+
+def vote_column(voters: list[str]) -> Column:
+    """The numbers of the voters that speak up for each row's ``text``."""
+    number = {p: i for i, p in enumerate(voters)}
+
+    @F.pandas_udf("array<int>")
+    def votes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        silent: set[str] = set()
+        for texts in batches:
+            yield pd.Series([sorted(number[v] for v in votes_of(t, number, silent)) for t in texts], dtype=object)
+
+    return votes("text")
 
 
 def posterior_labels(votes: np.ndarray, toxic: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -156,18 +165,16 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """Fit on labelled rows that are not held out: ``labels`` has doc_id and toxic."""
     usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    distinct_words = F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", distinct_words.alias("words")).toPandas()
-    rows = rows.sort_values(["doc_id", "words"], ignore_index=True)
-    toxic = rows.toxic.to_numpy(int)
-    if not 0 < toxic.sum() < len(toxic):
+    rows = saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text"), "labelled-texts")
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return Scorer({w + " ": 4.0 for w in INSULTS}, -3.0)
-    texts = [words_of(words) for words in rows.words]
-    voters = choose_voters(texts, toxic)
-    number, looked_for = {p: i for i, p in enumerate(voters)}, patterns_among(voters)
-    votes = np.zeros((len(texts), len(voters)), np.float32)
-    for row, words in enumerate(texts):
-        votes[row, [number[p] for w in words for p in looked_for(w)]] = 1
+    voters = choose_voters(rows, sizes[1], sizes[0])
+    cast = sorted((r.toxic, r.votes) for r in rows.select("toxic", vote_column(voters).alias("votes")).collect())
+    toxic = np.array([label for label, _ in cast])
+    votes = np.zeros((len(cast), len(voters)), np.float32)
+    for row, (_, speaking) in enumerate(cast):
+        votes[row, speaking] = 1
     weights, bias = fit_linear(votes, posterior_labels(votes, toxic))
     return Scorer({v: float(w) for v, w in zip(voters, weights, strict=True) if w > 0}, bias)
 
