@@ -13,7 +13,8 @@ exactly the lines of all longer, maximal repeated runs. A run with an earlier co
 (in order of doc_id, then line) is deleted.
 
 Only lines that occur twice take part, and each round drops runs that occur once, so
-the rounds work on ever fewer rows; their number depends on ``min_words`` alone.
+the rounds work on ever fewer rows; they end with the longest run that is looked up,
+which has at most ``min_words`` lines.
 
 Defined results for odd rows: null and blank texts stay as they are; rows equal in
 doc_id and text count as one document and come out alike; a null doc_id comes last.
@@ -118,7 +119,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         places.select("doc_id", "key", (F.col("at") + 1 - F.col("back")).alias("start"), F.col("back").alias("length"))
     )
     wanted = saved(wanted.where("length is not null").distinct(), "wanted-runs")
-    total = places.count()
+    total, longest = places.agg(F.count("*"), F.coalesce(F.greatest(F.max("ahead"), F.max("back")), F.lit(0))).first()
     runs, length, named = places.select("key", "at", "rank"), 1, None
     while True:
         here = wanted.where((F.col("length") >= length) & (F.col("length") < 2 * length))
@@ -131,7 +132,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         )
         named = found if named is None else named.unionByName(found)
         length *= 2
-        if length > min_words:
+        if length > longest:
             break
         runs = double_ranks(runs, length // 2, total)
     named = saved(named, "named-runs")
