@@ -1,10 +1,13 @@
 """Find the licence of every file, from its own text or from the folders above it.
 
-Lines that speak of a licence are compared with templates of licence notices by the
-cosine of their TF-IDF vectors, held as rows of term and weight. A file takes the
-licence of its best line. A licence file (named LICENSE, LICENCE, COPYING or NOTICE)
-holds for its folder: files without a notice inherit from the nearest folder above
-that has one, found by joining each folder's path prefixes with the folders' licences.
+Texts are compared with templates by the cosine of their TF-IDF vectors, held as rows
+of term and weight. The comment that opens a file is compared as a whole with full
+licence texts. Lines, sentences (which may run over several lines) and SPDX tags that
+speak of a licence are compared with the usual notices. A full text counts before a
+notice, and a notice before a mere reservation of all rights. A licence file (named
+LICENSE, LICENCE, COPYING or NOTICE) holds for its folder: files without a notice
+inherit from the nearest folder above that has one, found by joining each folder's
+path prefixes with the folders' licences.
 
 Defined results for odd rows: a null text has no notice; a null path has no folder, so
 it inherits nothing; of equal cosines the first licence by name wins, and of several
@@ -13,72 +16,164 @@ licence files in a folder the first by cosine, then by name; repeated rows come
 
 from __future__ import annotations
 
+import math
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantera.llm.tables import saved
 
 MIN_COSINE = 0.6
-#: A line speaks of a licence if it has one of these words, in any case.
+#: Full texts share most of their common words, so they must be nearer.
+MIN_TEXT_COSINE = 0.9
+#: A passage speaks of a licence if it has one of these words, in any case.
 CUES = r"(?i)licen[cs]e|released under|public domain|copyright"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.][^/]*)?$"
-
-# Short notices of common licences by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC0-1.0": "Released into the public domain under CC0 1.0",
-    "GPL-2.0": "Licensed under the GNU General Public License, Version 2",
-    "GPL-3.0": "Licensed under the GNU General Public License, Version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, Version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
-    "Proprietary": "Copyright. All rights reserved.",
+#: A sentence ends at a full stop before a capital, or at a line without letters and digits.
+SENTENCE_END = r"(?<=[.])[^\p{L}\p{N}]+(?=\p{Lu})|\n[^\p{L}\p{N}\n]*\n"
+SPDX_TAG = r"SPDX-License-Identifier:[ \t(]*[\w.+-]+"
+#: The comments before a file's first other line, in the marks of common languages.
+OPENING = r"""(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3}|(?:#|//|--|;|%)[^\n]*+))++"""
+RESERVED = "Proprietary"
+
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU"
+_FSF = "as published by the Free Software Foundation"
+
+# Usual notices of common licences by SPDX identifier.
+NOTICES = {
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, Version 3",
+        f"This program is free software: {_GNU} Affero General Public License {_FSF}, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "The ASF licenses this file to You under the Apache License, Version 2.0 "
+        '(the "License"); you may not use this file except in compliance with the License.',
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License."],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0",
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC0-1.0": [
+        "Released into the public domain under CC0 1.0",
+        "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software "
+        "to the public domain worldwide.",
+    ],
+    "GPL-2.0": [
+        "Licensed under the GNU General Public License, Version 2",
+        f"This program is free software; {_GNU} General Public License {_FSF}; either version 2 of the License, or (at your option) any later version.",
+        f"This program is free software; {_GNU} General Public License version 2 {_FSF}.",
+    ],
+    "GPL-3.0": [
+        "Licensed under the GNU General Public License, Version 3",
+        f"This program is free software: {_GNU} General Public License {_FSF}, either version 3 of the License, or (at your option) any later version.",
+        f"This program is free software: {_GNU} General Public License version 3 {_FSF}.",
+    ],
+    "ISC": [
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, Version 2.1",
+        f"This library is free software; {_GNU} Lesser General Public License {_FSF}; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, Version 3",
+        f"This library is free software: {_GNU} Lesser General Public License {_FSF}, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "MIT": [
+        "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:",
+    ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    RESERVED: ["Copyright. All rights reserved."],
 }
 
 
-def terms(text: Column) -> Column:
-    """Words and version numbers, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[0-9]+(?:[.][0-9]+)*|\p{L}+[0-9]*"), F.lit(0))
+def notices() -> list[tuple[str, str]]:
+    """Licence and notice: the usual sentences and the SPDX tags."""
+    tags = [
+        (licence, f"SPDX-License-Identifier: {licence}{ending}")
+        for licence in NOTICES if licence != RESERVED
+        for ending in (("", "-only", "-or-later") if "GPL" in licence else ("",))
+    ]
+    return [(licence, notice) for licence, several in NOTICES.items() for notice in several] + tags
 
 
-def template_weights(spark: SparkSession) -> DataFrame:
-    """TF-IDF weights of the templates' terms, with vectors of length one."""
-    words = spark.createDataFrame(list(TEMPLATES.items()), "licence string, notice string").select(
-        "licence", F.explode(terms(F.col("notice"))).alias("term")
-    )
-    uses = words.groupBy("term").agg(F.countDistinct("licence").alias("uses"))
-    weighted = words.groupBy("licence", "term").count().join(uses, "term").withColumn("weight", F.col("count") * _rarity("uses"))
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("licence")))
-    return weighted.select("licence", "term", "uses", (F.col("weight") / length).alias("share"))
+def full_texts() -> list[tuple[str, str]]:
+    """Licence and full text, from the files beside this module."""
+    folder = package_files("cantera.llm") / "licence_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
 
 
-def _rarity(uses: str) -> Column:
-    return F.log((len(TEMPLATES) + 1) / (F.coalesce(uses, F.lit(0)) + 1)) + 1
+def terms(text: Column) -> Column:
+    """Words and version numbers, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[0-9]+(?:[.][0-9]+)*|\p{L}+[0-9]*"), F.lit(0))
 
 
-def match_notices(lines: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """The best licence for each distinct ``line`` that is near enough to a template."""
-    templates = template_weights(lines.sparkSession)
-    known = templates.select("term", "uses").distinct()
-    words = lines.select("line", F.explode(terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
-    weighted = words.join(F.broadcast(known), "term", "left").withColumn("weight", F.col("count") * _rarity("uses"))
-    lengths = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+def template_weights(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """TF-IDF weights of the templates' terms, with vectors of length one; ``rarity`` is the term's weight per use."""
+    rows = [(i, licence, text) for i, (licence, text) in enumerate(templates)]
+    words = spark.createDataFrame(rows, "template int, licence string, text string").select(
+        "template", "licence", F.explode(terms(F.col("text"))).alias("term")
+    )
+    licences = len({licence for licence, _ in templates})
+    uses = words.groupBy("term").agg((F.log((licences + 1) / (F.countDistinct("licence") + 1)) + 1).alias("rarity"))
+    weighted = words.groupBy("template", "licence", "term").count().join(uses, "term").withColumn("weight", F.col("count") * F.col("rarity"))
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
+    return weighted.select("template", "licence", "term", "rarity", (F.col("weight") / length).alias("share"))
+
+
+def match_templates(passages: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """The best licence for each ``key`` of a ``passage`` that is near enough to a template."""
+    shares = saved(template_weights(passages.sparkSession, templates), "licence-templates")
+    known = shares.select("term", "rarity").distinct()
+    unknown = math.log(len({licence for licence, _ in templates}) + 1) + 1
+    words = passages.dropDuplicates(["key"]).select("key", F.explode(terms(F.col("passage"))).alias("term")).groupBy("key", "term").count()
+    weighted = words.join(F.broadcast(known), "term", "left").withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(unknown)))
+    lengths = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = (
-        weighted.join(F.broadcast(templates.drop("uses")), "term")
-        .groupBy("line", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+        weighted.drop("rarity").join(F.broadcast(shares), "term")
+        .groupBy("key", "template", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
     )
-    near = products.join(lengths, "line").withColumn("cosine", F.col("product") / F.col("length")).where(F.col("cosine") >= min_cosine)
-    return near.groupBy("line").agg(_best("licence").alias("best")).select("line", "best.*")
+    near = products.join(lengths, "key").withColumn("cosine", F.col("product") / F.col("length")).where(F.col("cosine") >= min_cosine)
+    return near.groupBy("key").agg(_best().alias("best")).select("key", "best.licence", "best.cosine")
+
+
+def _best(*before: str) -> Column:
+    """The row that is least in ``before``, then has the greatest cosine; ties go to the first by name."""
+    return F.min(F.struct(*before, (-F.round("cosine", 9)).alias("far"), "licence", "cosine"))
 
 
-def _best(*names: str) -> Column:
-    """The row with the greatest cosine; ties go to the first by name."""
-    row = F.struct((-F.round("cosine", 9)).alias("far"), *names, "cosine")
-    return F.min(row)
+def licence_passages(files: DataFrame) -> DataFrame:
+    """What each file may say of its licence: ``passage``, its ``key``, and whether it is a ``whole`` text."""
+    speaking = files.where(F.col("text").rlike(CUES))
+    parts = F.concat(F.split("text", "\n"), F.split("text", SENTENCE_END), F.regexp_extract_all("text", F.lit(SPDX_TAG), F.lit(0)))
+    cued = F.filter(parts, lambda part: part.rlike(CUES))
+    said = speaking.select("doc_id", "path", F.explode(F.array_distinct(F.transform(cued, F.trim))).alias("passage"), F.lit(False).alias("whole"))
+    body = F.regexp_extract("text", OPENING, 0)
+    bodies = speaking.select("doc_id", "path", body.alias("passage"), F.lit(True).alias("whole")).where(F.col("passage").rlike(CUES))
+    return said.unionByName(bodies).withColumn("key", F.md5("passage"))
 
 
 def scan_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -86,19 +181,19 @@ def scan_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
 
     ``files`` has doc_id, path and text. ``found_in`` is the file itself or the folder it inherits from.
     """
-    notices = saved(
-        files.where(F.col("text").rlike(CUES)).select("doc_id", "path", F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.col("line").rlike(CUES)).select("doc_id", "path", F.trim("line").alias("line")),
-        "licence-lines",
+    passages = saved(licence_passages(files), "licence-passages")
+    matches = match_templates(passages.where("not whole"), notices(), min_cosine).withColumn("whole", F.lit(False)).unionByName(
+        match_templates(passages.where("whole"), full_texts(), MIN_TEXT_COSINE).withColumn("whole", F.lit(True))
     )
-    matches = saved(match_notices(notices.select("line").distinct(), min_cosine), "licence-matches")
+    kind = F.when(F.col("whole"), 0).when(F.col("licence") != RESERVED, 1).otherwise(2)
     own = saved(
-        notices.join(matches, "line").groupBy("doc_id", "path").agg(_best("licence").alias("best")).select("doc_id", "path", "best.licence", "best.cosine"),
+        passages.select("doc_id", "path", "key", "whole").join(saved(matches, "licence-matches"), ["key", "whole"]).withColumn("kind", kind)
+        .groupBy("doc_id", "path").agg(_best("kind").alias("best")).select("doc_id", "path", "best.kind", "best.licence", "best.cosine"),
         "own-licences",
     )
     folder = F.regexp_replace("path", "(^|/)[^/]*$", "")
     of_folder = (
-        own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(_best("licence").alias("best"))
+        own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(_best("kind").alias("best"))
         .select("above", F.col("best.licence").alias("inherited"), F.col("best.cosine").alias("inherited_cosine"))
     )
     folders = files.where("path is not null").select(folder.alias("folder")).distinct()

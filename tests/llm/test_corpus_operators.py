@@ -208,6 +208,54 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     }
 
 
+def licence_of(spark, files):
+    table = spark.createDataFrame([(i, path, text) for i, (path, text) in enumerate(files)], "doc_id long, path string, text string")
+    return {r.path: r.licence for r in licenses.scan_licences(table).collect()}
+
+
+def test_licences_are_found_in_the_usual_headers(spark):
+    gnu = """ * {0} is free software{1} you can redistribute it and/or modify
+ * it under the terms of the GNU {2}General Public License as published by
+ * the Free Software Foundation{3} either version {4} of the License, or
+ * (at your option) any later version.
+ *
+ * {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {2}General Public License for more details.
+ */
+int main();"""
+    apache = """# Copyright 2015 The Example Authors. All Rights Reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+import os"""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+let x;"""
+    texts = dict(licenses.full_texts())
+    commented = lambda name: "#!/bin/sh\n" + "".join(f"# {line}\n" for line in texts[name].splitlines()) + "echo done\n" * 500
+    expected = {
+        "mit.py": ("# SPDX-License-Identifier: MIT\nimport os", "MIT"),
+        "apache.rs": ("// SPDX-License-Identifier: Apache-2.0\nfn main() {}", "Apache-2.0"),
+        "kernel.c": ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */\nint x;", "GPL-2.0"),
+        "other.c": ("// SPDX-License-Identifier: Zlib\nint x;", None),
+        "gpl2.c": ("/* tool.c - a tool\n * Copyright (C) 2001 A. Person\n *\n" + gnu.format("This program", ";", "", ";", 2), "GPL-2.0"),
+        "gpl3.c": ("/*\n" + gnu.format("This program", ":", "", ",", 3), "GPL-3.0"),
+        "named.c": ("/*\n" + gnu.format("Example Tool", ":", "", ",", 3), "GPL-3.0"),
+        "lgpl21.c": ("/*\n" + gnu.format("This library", ";", "Lesser ", ";", 2.1), "LGPL-2.1"),
+        "agpl.c": ("/*\n" + gnu.format("This program", ":", "Affero ", ",", 3), "AGPL-3.0"),
+        "apache.py": (apache, "Apache-2.0"), "mozilla.js": (mozilla, "MPL-2.0"),
+        "bsd2.sh": (commented("BSD-2-Clause"), "BSD-2-Clause"), "bsd3.sh": (commented("BSD-3-Clause"), "BSD-3-Clause"), "mit.sh": (commented("MIT"), "MIT"),
+        "long.py": ("# a comment\n" * 50_000 + "x = 1", None),
+    }
+    assert licence_of(spark, [(path, text) for path, (text, _) in expected.items()]) == {path: licence for path, (_, licence) in expected.items()}
+
+
 def test_toxicity_carries_over_to_held_out_rows(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("aeioulnrst", k=rng.randint(3, 8)))
