@@ -1,9 +1,10 @@
 """Find the licence of every file, from its own text or from the folders above it.
 
 Texts are compared with templates by the cosine of their TF-IDF vectors, held as rows
-of term and weight. The comment that opens a file is compared as a whole with full
-licence texts. Lines, sentences (which may run over several lines) and SPDX tags that
-speak of a licence are compared with the usual notices. A full text counts before a
+of term and weight. A licence file, and the comment that opens any other file, is
+compared as a whole with full licence texts. Lines, and sentences that run over several
+lines, are compared with the usual notices if they speak of a licence. An SPDX tag names
+its licence and needs no comparison. The tag counts before a full text, that before a
 notice, and a notice before a mere reservation of all rights. A licence file (named
 LICENSE, LICENCE, COPYING or NOTICE) holds for its folder: files without a notice
 inherit from the nearest folder above that has one, found by joining each folder's
@@ -32,10 +33,19 @@ CUES = r"(?i)licen[cs]e|released under|public domain|copyright"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.][^/]*)?$"
 #: A sentence ends at a full stop before a capital, or at a line without letters and digits.
 SENTENCE_END = r"(?<=[.])[^\p{L}\p{N}]+(?=\p{Lu})|\n[^\p{L}\p{N}\n]*\n"
-SPDX_TAG = r"SPDX-License-Identifier:[ \t(]*[\w.+-]+"
+#: The tag's first licence, without the ending that allows later versions or not.
+SPDX_TAG = r"SPDX-License-Identifier:[ \t(]*(?!NONE\b|NOASSERTION\b)(\w+(?:[.-]\w+)*?)(?:-only|-or-later|[+])?(?![.-]?\w)"
 #: The comments before a file's first other line, in the marks of common languages.
 OPENING = r"""(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3}|(?:#|//|--|;|%)[^\n]*+))++"""
 RESERVED = "Proprietary"
+#: Licences whose text differs from that of a relative in little but the title.
+TITLES = {
+    "AGPL-3.0": r"GNU AFFERO GENERAL PUBLIC LICENSE\s+Version 3",
+    "CC-BY-NC-4.0": r"Attribution-NonCommercial 4[.]0 International",
+    "CC-BY-NC-ND-4.0": r"Attribution-NonCommercial-NoDerivatives 4[.]0 International",
+    "CC-BY-NC-SA-4.0": r"Attribution-NonCommercial-ShareAlike 4[.]0 International",
+    "CC-BY-ND-4.0": r"Attribution-NoDerivatives 4[.]0 International",
+}
 
 _GNU = "you can redistribute it and/or modify it under the terms of the GNU"
 _FSF = "as published by the Free Software Foundation"
@@ -111,13 +121,8 @@ NOTICES = {
 
 
 def notices() -> list[tuple[str, str]]:
-    """Licence and notice: the usual sentences and the SPDX tags."""
-    tags = [
-        (licence, f"SPDX-License-Identifier: {licence}{ending}")
-        for licence in NOTICES if licence != RESERVED
-        for ending in (("", "-only", "-or-later") if "GPL" in licence else ("",))
-    ]
-    return [(licence, notice) for licence, several in NOTICES.items() for notice in several] + tags
+    """Licence and notice."""
+    return [(licence, notice) for licence, several in NOTICES.items() for notice in several]
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -166,14 +171,28 @@ def _best(*before: str) -> Column:
 
 
 def licence_passages(files: DataFrame) -> DataFrame:
-    """What each file may say of its licence: ``passage``, its ``key``, and whether it is a ``whole`` text."""
+    """What each file may say of its licence: ``passage``, its ``key``, and whether it is a ``whole`` text.
+
+    ``titled`` is the licence that a whole text's title names, if the title is needed to tell.
+    """
     speaking = files.where(F.col("text").rlike(CUES))
-    parts = F.concat(F.split("text", "\n"), F.split("text", SENTENCE_END), F.regexp_extract_all("text", F.lit(SPDX_TAG), F.lit(0)))
+    untagged = F.regexp_replace("text", r"SPDX-License-Identifier:[^\n]*", "")
+    parts = F.concat(F.split(untagged, "\n"), F.split(untagged, SENTENCE_END))
     cued = F.filter(parts, lambda part: part.rlike(CUES))
     said = speaking.select("doc_id", "path", F.explode(F.array_distinct(F.transform(cued, F.trim))).alias("passage"), F.lit(False).alias("whole"))
-    body = F.regexp_extract("text", OPENING, 0)
+    body = F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(F.regexp_extract("text", OPENING, 0))
     bodies = speaking.select("doc_id", "path", body.alias("passage"), F.lit(True).alias("whole")).where(F.col("passage").rlike(CUES))
-    return said.unionByName(bodies).withColumn("key", F.md5("passage"))
+    titled = F.coalesce(*[F.when(F.col("whole") & F.col("passage").rlike(title), F.lit(licence)) for licence, title in TITLES.items()])
+    return said.unionByName(bodies).select("*", F.md5("passage").alias("key"), titled.alias("titled"))
+
+
+def tagged_licences(files: DataFrame) -> DataFrame:
+    """Files with an SPDX tag and the licence it names, in the usual case of its letters."""
+    tag = F.regexp_extract("text", SPDX_TAG, 1)
+    known = sorted({licence for licence, _ in notices() + full_texts()} | set(TITLES))
+    usual = F.create_map(*[F.lit(name) for licence in known for name in (licence.lower(), licence)])
+    tagged = files.select("doc_id", "path", tag.alias("tag")).where("tag != ''")
+    return tagged.select("doc_id", "path", F.lit(0).alias("kind"), F.coalesce(usual[F.lower("tag")], "tag").alias("licence"), F.lit(1.0).alias("cosine"))
 
 
 def scan_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -185,9 +204,11 @@ def scan_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     matches = match_templates(passages.where("not whole"), notices(), min_cosine).withColumn("whole", F.lit(False)).unionByName(
         match_templates(passages.where("whole"), full_texts(), MIN_TEXT_COSINE).withColumn("whole", F.lit(True))
     )
-    kind = F.when(F.col("whole"), 0).when(F.col("licence") != RESERVED, 1).otherwise(2)
+    kind = F.when(F.col("whole"), 1).when(F.col("licence") != RESERVED, 2).otherwise(3)
     own = saved(
-        passages.select("doc_id", "path", "key", "whole").join(saved(matches, "licence-matches"), ["key", "whole"]).withColumn("kind", kind)
+        passages.select("doc_id", "path", "key", "whole", "titled").join(saved(matches, "licence-matches"), ["key", "whole"])
+        .withColumn("licence", F.coalesce("titled", "licence")).select("doc_id", "path", kind.alias("kind"), "licence", "cosine")
+        .unionByName(tagged_licences(files))
         .groupBy("doc_id", "path").agg(_best("kind").alias("best")).select("doc_id", "path", "best.kind", "best.licence", "best.cosine"),
         "own-licences",
     )

@@ -243,7 +243,8 @@ let x;"""
         "mit.py": ("# SPDX-License-Identifier: MIT\nimport os", "MIT"),
         "apache.rs": ("// SPDX-License-Identifier: Apache-2.0\nfn main() {}", "Apache-2.0"),
         "kernel.c": ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */\nint x;", "GPL-2.0"),
-        "other.c": ("// SPDX-License-Identifier: Zlib\nint x;", None),
+        "later.h": ("/* SPDX-License-Identifier: LGPL-2.0+ */\nint x;", "LGPL-2.0"), "zlib.c": ("// SPDX-License-Identifier: (zlib OR mit)\nint x;", "zlib"),
+        "lower.c": ("// spdx-license-identifier is a tag\n// SPDX-License-Identifier: mit.\nint x;", "MIT"), "none.c": ("// SPDX-License-Identifier: NONE\nint x;", None),
         "gpl2.c": ("/* tool.c - a tool\n * Copyright (C) 2001 A. Person\n *\n" + gnu.format("This program", ";", "", ";", 2), "GPL-2.0"),
         "gpl3.c": ("/*\n" + gnu.format("This program", ":", "", ",", 3), "GPL-3.0"),
         "named.c": ("/*\n" + gnu.format("Example Tool", ":", "", ",", 3), "GPL-3.0"),
@@ -256,6 +257,16 @@ let x;"""
     assert licence_of(spark, [(path, text) for path, (text, _) in expected.items()]) == {path: licence for path, (_, licence) in expected.items()}
 
 
+def test_licence_files_are_judged_by_their_whole_text(spark):
+    texts = dict(licenses.full_texts())
+    # texts as other projects wrap and fill them in; the titles of the last two are swapped in for the test
+    files = {name: " ".join(text.split()).replace(". ", ".\n").replace("<year> <copyright holders>", "2019 A. Person and others").replace("the copyright holder nor", "Example Corporation nor") for name, text in texts.items()}
+    files["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    files["CC-BY-NC-4.0"] = texts["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-NonCommercial 4.0")
+    got = licence_of(spark, [(f"{name}/LICENSE", text) for name, text in files.items()] + [(f"{name}/src/a.c", "int x;") for name in files])
+    assert got == {f"{name}/{path}": name for name in files for path in ("LICENSE", "src/a.c")}
+
+
 def test_toxicity_carries_over_to_held_out_rows(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("aeioulnrst", k=rng.randint(3, 8)))
