@@ -81,7 +81,8 @@ def repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
     slice_ = F.shiftright("id", 52)
     ranks = saved(counted_before(ids, ["all"], "id", slice_).select("id", F.col("before").alias("rank")), "line-ranks")
     in_order = Window.partitionBy("key").orderBy("line_no")
-    numbered = lines.withColumn("at", F.row_number().over(in_order)).join(ranks, "id").dropDuplicates(["key", "line_no"])
+    # rows of a repeated document share their places, so that these have no gaps
+    numbered = lines.withColumn("at", F.dense_rank().over(in_order)).join(ranks, "id").dropDuplicates(["key", "line_no"])
     stretch = Window.partitionBy("key", "stretch")
     upto = stretch.orderBy("at")
     placed = (

@@ -96,6 +96,15 @@ def test_repeated_runs_of_lines_go_but_for_the_first(spark, corpus):
         assert row.text == (old if not cut else "\n".join(x for n, x in enumerate(old.split("\n")) if n not in cut))
 
 
+def test_a_repeated_row_counts_as_one_document(spark):
+    passage = "\n".join(" ".join(f"{line}{i}" for i in range(20)) for line in "abc")
+    rows = [(1, passage, "s"), (1, passage, "s"), (2, f"own words\n{passage}", "s"), (3, "x y z\n" * 30, "s"), (3, "x y z\n" * 30, "s")]
+    result = line_runs.without_repeated_runs(documents(spark, rows)).collect()
+    gone = brute_force_lines(rows, line_runs.MIN_WORDS)
+    assert sorted((r.doc_id, r.lines_removed) for r in result) == [(i, len(gone.get(i, ()))) for i in (1, 1, 2, 3, 3)]
+    assert {r.doc_id: r.text for r in result}[2] == "own words"
+
+
 @pytest.mark.parametrize("subtree_rows", [simhash.SUBTREE_ROWS, 3])
 def test_trie_join_finds_all_near_fingerprints(spark, subtree_rows):
     rng = np.random.default_rng(3)
