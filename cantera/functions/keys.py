@@ -93,6 +93,18 @@ def domain_key(web: Column | str) -> Column:
     return F.when(dom.isin(*GENERIC_DOMAINS), F.lit(None).cast("string")).otherwise(dom)
 
 
+def site_key(web: Column | str) -> Column:
+    """The domain that identifies a firm: ``domain_key`` without outer white space, port and query."""
+    host = raw_domain(F.regexp_replace(js_trim(web), r"(?s)\?.*", ""))
+    host = F.nullif(F.regexp_replace(host, r":[0-9]*\z", ""), F.lit(""))
+    return F.when(~host.isin(*GENERIC_DOMAINS), host)
+
+
+def plain_name_key(name: Column | str) -> Column:
+    """``name_key`` of the name without its accents, so that they make no difference."""
+    return name_key(strip_accents(F.lower(_col(name))))
+
+
 @functools.lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is an ASCII letter or digit

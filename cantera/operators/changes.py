@@ -18,18 +18,25 @@ from cantera.functions.time import DEFAULT_AS_OF, instant
 from cantera.operators.matching import spread_nulls
 
 
+def claims_actor(claims: Mapping[str, str]) -> dict[str, str | None]:
+    """Who acted, by the claims of the request that wrote: the service is an agent, a signed-in user a human."""
+    kind = {"service_role": "agente", "authenticated": "humano"}.get(claims.get("role", ""), "sistema")
+    return {"actor_tipo": kind, "actor_id": claims.get("sub")}
+
+
 def audit_changes(
     before: DataFrame,
     after: DataFrame,
     key: str = "id",
     ignore: Sequence[str] = ("actualizado",),
     actor_tipo: str = "humano",
+    actor_id: str | None = None,
 ) -> DataFrame:
     """One audit row per key inserted, updated or deleted between two snapshots.
 
     Rows are compared null-safely over every column but ``ignore``; unchanged
     rows give nothing. The before and after images are kept as JSON text with
-    null fields written out.
+    null fields written out. ``claims_actor`` tells who acted from a request's claims.
     """
     cols = [c for c in before.columns if c not in ignore]
     b = before.select(F.col(key).alias("_k"), F.struct(*cols).alias("_b"), F.to_json(F.struct(*before.columns), {"ignoreNullFields": "false"}).alias("valor_antes"))
@@ -43,6 +50,7 @@ def audit_changes(
         F.col("_k").alias("entidad_id"),
         accion.alias("accion"),
         F.lit(actor_tipo).alias("actor_tipo"),
+        F.lit(actor_id).cast("string").alias("actor_id"),
         F.when(F.col("_b").isNotNull(), F.col("valor_antes")).alias("valor_antes"),
         F.when(F.col("_a").isNotNull(), F.col("valor_despues")).alias("valor_despues"),
     )

@@ -182,6 +182,26 @@ def best_similar(
     )
 
 
+def similar_pairs(sets: DataFrame, threshold: Decimal) -> DataFrame:
+    """All pairs (a, b), a < b, of rows whose trigram sets have at least this similarity.
+
+    ``sets`` has a ``key`` for each distinct trigram set ``g``. Only the rarest trigrams of
+    sets of similar size are joined; a pair is verified where it first meets.
+    """
+    ranked = durable(_ranked_sets(sets, _gram_ranks(sets), keys=("key",)))
+    sides = [
+        ranked.select(F.col("key").alias(s), F.col("full").alias(f"f_{s}"), F.col("n").alias(f"n_{s}"), _prefix("n", "full", threshold).alias(f"p_{s}"))
+        .select("*", F.posexplode(f"p_{s}").alias(f"i_{s}", "gram_rank"))
+        for s in ("a", "b")
+    ]
+    t = F.lit(threshold)
+    size_ok = (F.col("n_b") >= t * F.col("n_a")) & (F.col("n_a") >= t * F.col("n_b"))
+    first_shared = ~F.arrays_overlap(F.slice("p_a", 1, F.col("i_a")), "p_b")
+    inter = F.size(F.array_intersect("f_a", "f_b"))
+    met = sides[0].join(sides[1], "gram_rank").where((F.col("a") < F.col("b")) & size_ok & first_shared)
+    return met.where(inter >= t * (F.col("n_a") + F.col("n_b") - inter)).select("a", "b")
+
+
 def similar_company_names(hallazgos: DataFrame, empresas: DataFrame, threshold=Decimal("0.3")) -> DataFrame:
     """Each finding's raw name against existing company names by trigram similarity."""
     best = best_similar(
