@@ -13,13 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cantera.functions.keys import js_trim, site_key
 from cantera.functions.time import DEFAULT_AS_OF, instant
 from cantera.operators.firms import _typed, verified_cuit
-from cantera.operators.geography import natural_id
 from cantera.operators.groups import group_records
+from cantera.operators.history import field_changes, history_rows, json_value, value_of
 from cantera.operators.matching import spread_nulls
 from cantera.session import durable
 
@@ -64,28 +63,6 @@ def same_firm(empresas: DataFrame) -> DataFrame:
     return grouped.join(firms.where("_n > 1"), F.col("grupo").eqNullSafe(F.col("_g"))).select("id", F.col("_first.id").alias("superviviente"))
 
 
-def json_value(value: Column) -> Column:
-    """A single value as JSON text; null as ``null``."""
-    listed = F.to_json(F.array(value), {"ignoreNullFields": "false"})
-    return F.substring(listed, F.lit(2), F.length(listed) - 2)
-
-
-def value_of(text: str, kind: str) -> Column:
-    """The value that ``json_value`` wrote."""
-    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {kind}")["v"]
-
-
-def log_entries(rows: DataFrame, schema: StructType, action: str, as_of: dt.datetime) -> DataFrame:
-    """History rows of the kind ``fusion``, from empresa_id, texto, campo, valor_antes and valor_despues."""
-    values = {
-        "id": natural_id(action, F.col("empresa_id"), F.col("texto"), F.col("campo"), F.lit(as_of.isoformat())),
-        "tipo": F.lit("fusion"),
-        "actor_tipo": F.lit("sistema"),
-        "creado": instant(as_of),
-    }
-    return rows.select(*[(values[f.name] if f.name in values else F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
-
-
 def repoint(table: DataFrame, columns: tuple[str, ...], owners: DataFrame) -> DataFrame:
     """Let ``columns`` name each company's ``superviviente``; the old values stay in ``_antes_<column>``."""
     for column in columns:
@@ -119,16 +96,13 @@ def merge_companies(tables: Mapping[str, DataFrame], as_of: dt.datetime = DEFAUL
     joined = empresas.join(absorbed.select("id"), "id", "left_anti").join(new, F.col("id") == F.col("_s"), "left")
     merges = F.col("_s").isNotNull()
     companies = joined.withColumns({c: F.when(merges, F.col(f"_{c}")).otherwise(F.col(c)) for c in CHANGED} | {"actualizado": F.when(merges, instant(as_of)).otherwise(F.col("actualizado"))})
-    changes = [
-        F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.struct(F.lit(c).alias("campo"), json_value(F.col(c)).alias("valor_antes"), json_value(F.col(f"_{c}")).alias("valor_despues")))
-        for c in CHANGED
-    ]
-    stamp = F.struct(F.lit("actualizado").alias("campo"), json_value(F.date_format("actualizado", IMAGE["timestampFormat"])).alias("valor_antes"), F.lit(None).cast("string").alias("valor_despues"))
-    fields = joined.where(merges).select(F.col("id").alias("empresa_id"), F.lit("valor propio").alias("texto"), F.inline(F.array_compact(F.array(*changes, stamp))))
+    kept = joined.where(merges)
+    stamp = kept.select(F.col("id").alias("empresa_id"), F.lit("actualizado").alias("campo"), json_value(F.date_format("actualizado", IMAGE["timestampFormat"])).alias("valor_antes"), F.lit(None).cast("string").alias("valor_despues"))
+    fields = field_changes(kept, {c: F.col(f"_{c}") for c in CHANGED}).unionByName(stamp).withColumn("texto", F.lit("valor propio"))
     images = members.where("id <> superviviente").select(
         F.col("superviviente").alias("empresa_id"), F.col("id").alias("texto"), F.lit(None).cast("string").alias("campo"), image.alias("valor_antes"), F.lit(None).cast("string").alias("valor_despues")
     )
-    log = durable(log_entries(images.unionByName(fields), tables["empresa_historial"].schema, "fusion", as_of))
+    log = durable(history_rows(images.unionByName(fields), tables["empresa_historial"].schema, "fusion", as_of))
 
     after, moves = {"empresas": companies.select(*empresas.columns)}, []
     for name, columns in COMPANY_REFERENCES.items():
@@ -192,7 +166,7 @@ def undo_merges(merged: Merged, survivors: DataFrame, as_of: dt.datetime = DEFAU
 
     companies = joined.withColumns({c: before(c) for c in types}).select(*empresas.columns)
     entry = restored.select(F.col("id").alias("empresa_id"), F.lit("restaurada").alias("texto"), F.lit(None).cast("string").alias("campo"))
-    log = durable(log_entries(entry, merged.tables["empresa_historial"].schema, "separacion", as_of))
+    log = durable(history_rows(entry, merged.tables["empresa_historial"].schema, "fusion", as_of, "separacion"))
 
     after = {"empresas": companies.unionByName(restored)}
     for name, columns in COMPANY_REFERENCES.items():

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cantera.functions.time import DEFAULT_AS_OF, instant, utc_date
+from cantera.operators.matching import spread_nulls
 
 LIVE_STATES = ("detectada", "verificada")
 
@@ -56,3 +57,32 @@ select id, tipo, empresa_id, puntaje, fecha_evento, vence,
 from s where estado in ('detectada', 'verificada') and vence >= date '2025-07-01'
 order by puntaje desc nulls first, fecha_evento desc, id asc limit 500
 """
+
+
+def link_signals(senales: DataFrame, hallazgos: DataFrame, empresas: DataFrame) -> DataFrame:
+    """Signals linked to the company that their findings name; a link that no finding backs goes.
+
+    A signal's findings are the one it names and those that name it. One backs a link if it is
+    accepted or a duplicate and names a stored company; the earliest of these decides.
+    """
+    known = empresas.select(F.col("id").alias("empresa_id"))
+    backing = hallazgos.where(F.col("estado").isin("aceptado", "duplicado")).select("id", "senal_id", "creado", "empresa_id").join(known, "empresa_id", "left_semi")
+    finding = F.struct("creado", F.col("id").alias("hallazgo_id"), "empresa_id")
+    naming = backing.where("senal_id is not null").groupBy(F.col("senal_id").alias("_s")).agg(F.min(finding).alias("_naming"))
+    named = backing.select(F.col("id").alias("_h"), finding.alias("_named"))
+    joined = senales.join(named, spread_nulls(F.col("hallazgo_id"), F.col("id")).eqNullSafe(F.col("_h")), "left").join(naming, F.col("id") == F.col("_s"), "left")
+    decided = joined.withColumn("_first", F.array_min(F.array_compact(F.array("_named", "_naming"))))
+    linked = {"hallazgo_id": F.coalesce("_first.hallazgo_id", "hallazgo_id"), "empresa_id": F.col("_first.empresa_id")}
+    return decided.withColumns(linked).select(*senales.columns)
+
+
+LINK_SIGNALS_SQL = """
+with b as (select h.* from hallazgos h join empresas e on e.id = h.empresa_id where h.estado in ('aceptado', 'duplicado')),
+c as (
+  select s.id as senal, b.id, b.empresa_id, b.creado from senales s join b on b.id = s.hallazgo_id
+  union
+  select b.senal_id, b.id, b.empresa_id, b.creado from b where b.senal_id is not null
+),
+f as (select senal, arg_min(id, (creado, id)) as hallazgo_id, arg_min(empresa_id, (creado, id)) as empresa_id from c group by senal)
+select s.id, coalesce(f.hallazgo_id, s.hallazgo_id) as hallazgo_id, f.empresa_id from senales s left join f on f.senal = s.id
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cantera.functions.money import effective_cost, ratio, round_half_up
 from cantera.functions.time import BUSINESS_ZONE, local_date, month_start, utc_date
+from cantera.operators.matching import spread_nulls
 
 
 def cost_variance(costos: DataFrame) -> DataFrame:
@@ -338,6 +339,72 @@ from m
 """
 
 
+# Budgets in USD by what they cover: a day, a month. Each mission type and each strategy has its own.
+SCOPED_BUDGETS = {
+    "global": (Decimal("2.00"), Decimal("50.00")),
+    "mission_type": (Decimal("0.30"), Decimal("1.50")),
+    "estrategia": (Decimal("0.20"), Decimal("1.00")),
+}
+
+
+def calls_past_budget(costos: DataFrame, misiones: DataFrame, budgets=SCOPED_BUDGETS, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Calls made when a budget was used up already: by earlier calls of the same local day or month.
+
+    Each call counts towards the global budget and those of its mission's type and strategy.
+    Spend is first added up by minute, which gives what each minute starts from; only the
+    calls of minutes in which a limit may be reached or exceeded are then put in order.
+    """
+    kinds = misiones.select(F.col("id").alias("_m"), "mission_type", "estrategia_id")
+    with_mission = costos.join(kinds, spread_nulls(F.col("mision_id"), F.col("id")).eqNullSafe(F.col("_m")), "left")
+    owner = {"global": F.lit(""), "mission_type": F.col("mission_type"), "estrategia": F.col("estrategia_id")}
+    limits = [
+        F.when(owner[name].isNotNull(), F.struct(F.lit(name).alias("alcance"), owner[name].alias("de"), F.lit(day).alias("tope_dia"), F.lit(month).alias("tope_mes")))
+        for name, (day, month) in budgets.items()
+    ]
+    calls = with_mission.select(
+        "id",
+        "creado",
+        effective_cost().cast("decimal(12,6)").alias("costo_usd"),
+        local_date("creado", zone).alias("dia"),
+        F.date_trunc("minute", "creado").alias("minuto"),
+        F.inline(F.array_compact(F.array(*limits))),
+    )
+    spent = F.coalesce("costo_usd", F.lit(0))
+    scope = ["alcance", "de"]
+    minutes = calls.groupBy(*scope, "tope_dia", "tope_mes", "dia", "minuto").agg(F.sum(spent).alias("gasto"), F.sum(F.greatest(spent, F.lit(0))).alias("_most"))
+    earlier = Window.orderBy("minuto").rowsBetween(Window.unboundedPreceding, -1)
+    before = {
+        "_dia": F.coalesce(F.sum("gasto").over(earlier.partitionBy(*scope, "dia")), F.lit(0)),
+        "_mes": F.coalesce(F.sum("gasto").over(earlier.partitionBy(*scope, month_start(F.col("dia")))), F.lit(0)),
+    }
+    may_exceed = (F.col("_dia") + F.col("_most") >= F.col("tope_dia")) | (F.col("_mes") + F.col("_most") >= F.col("tope_mes"))
+    open_minutes = minutes.withColumns(before).where(may_exceed).select(*[F.col(c).alias(f"_{c}") for c in (*scope, "minuto")], "_dia", "_mes")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*scope, "minuto")]
+    within = Window.partitionBy(*scope, "minuto").orderBy("creado", "id").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = calls.join(open_minutes, same).withColumn("_so_far", F.coalesce(F.sum(spent).over(within), F.lit(0)))
+    past = (F.col("_dia") + F.col("_so_far") >= F.col("tope_dia")) | (F.col("_mes") + F.col("_so_far") >= F.col("tope_mes"))
+    return ordered.where(past).groupBy("id").agg(F.sort_array(F.collect_set("alcance")).alias("alcances"), F.any_value("costo_usd").alias("costo_usd"))
+
+
+CALLS_PAST_BUDGET_SQL = """
+with c as (
+  select k.id, k.creado, coalesce(actual_cost_usd, estimated_cost_usd) as costo,
+         timezone('America/Argentina/Buenos_Aires', k.creado)::date as dia, m.mission_type, m.estrategia_id
+  from costos_ia k left join misiones m on m.id = k.mision_id
+), s as (
+  select *, 'global' as alcance, '' as de, 2.00 as tope_dia, 50.00 as tope_mes from c
+  union all select *, 'mission_type', mission_type, 0.30, 1.50 from c where mission_type is not null
+  union all select *, 'estrategia', estrategia_id, 0.20, 1.00 from c where estrategia_id is not null
+), r as (
+  select *, sum(costo) over (partition by alcance, de, dia order by creado, id rows between unbounded preceding and 1 preceding) as del_dia,
+         sum(costo) over (partition by alcance, de, date_trunc('month', dia) order by creado, id rows between unbounded preceding and 1 preceding) as del_mes
+  from s
+)
+select id, list_sort(list(distinct alcance)) as alcances, any_value(costo)::decimal(12,6) as costo_usd
+from r where del_dia >= tope_dia or del_mes >= tope_mes group by id
+"""
+
+
 def spend_by_mission_type(costos: DataFrame, misiones: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Calls, spend, tokens and searches per mission type and local month.
 

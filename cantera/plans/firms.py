@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantera.operators import firms, merging
+from cantera.operators import firms, history, merging, placing
 from cantera.operators.missions import mission_type_config
 from cantera.session import new_output_dir
 from cantera.sources.sinks import write_snapshot
 from cantera.sources.tables import Tables
 
+#: Enrichments from this time on are undone.
+UNDO_SINCE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 #: The agent that promotes findings, as the audit log names it.
 PROMOTER = "promote_findings"
 
@@ -67,3 +70,23 @@ def undo_merges(spark: SparkSession, root: str) -> DataFrame:
         counts = rows.where("empresa_id is not null").groupBy("empresa_id").agg(F.count("*").alias(column))
         result = result.join(counts, F.col("id") == F.col("empresa_id"), "left").drop("empresa_id").withColumn(column, F.coalesce(column, F.lit(0)))
     return result
+
+
+def undo_enrichments(spark: SparkSession, root: str) -> DataFrame:
+    """Undo all company enrichments since UNDO_SINCE; write the companies, what was logged and what was refused."""
+    t = Tables(spark, root)
+    done = history.undo_enrichments(t.empresas, t.empresa_historial, t.localidades, UNDO_SINCE)
+    out = new_output_dir(spark, "undo_enrichments")
+    for name, rows in (("empresas", done.empresas), ("historial", done.log), ("rechazados", done.refused)):
+        write_snapshot(rows, f"{out}/{name}")
+    return done.report
+
+
+def place_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Give companies without a locality the one that their findings name; write companies and history."""
+    t = Tables(spark, root)
+    done = placing.place_companies(t.empresas, t.hallazgos, t.localidades, t.partidos, t.provincias, t.empresa_historial.schema)
+    out = new_output_dir(spark, "place_companies")
+    write_snapshot(done.empresas, f"{out}/empresas")
+    write_snapshot(done.log, f"{out}/historial")
+    return done.places

@@ -58,3 +58,10 @@ def active_signals(spark: SparkSession, root: str) -> DataFrame:
     expired = signals.expire_signals(Tables(spark, root).senales)
     snapshot = write_snapshot(expired.drop("vence"), new_output_dir(spark, "senales"))
     return signals.active_signals(snapshot)
+
+
+def link_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Link signals to the companies that their findings name; write the signals; return the links."""
+    t = Tables(spark, root)
+    linked = signals.link_signals(t.senales, t.hallazgos, t.empresas)
+    return write_snapshot(linked, new_output_dir(spark, "link_signals")).select("id", "hallazgo_id", "empresa_id")

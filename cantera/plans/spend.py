@@ -46,3 +46,9 @@ def budget_status(spark: SparkSession, root: str) -> DataFrame:
 def spend_by_mission_type(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return spend.spend_by_mission_type(t.costos_ia, t.misiones)
+
+
+def calls_past_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Model calls made when a budget that covers them was used up already."""
+    t = Tables(spark, root)
+    return spend.calls_past_budget(t.costos_ia, t.misiones)
