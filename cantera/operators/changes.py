@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cantera.functions.time import DEFAULT_AS_OF, instant
 from cantera.operators.matching import spread_nulls
+from cantera.session import durable
 
 
 def claims_actor(claims: Mapping[str, str]) -> dict[str, str | None]:
@@ -189,9 +190,11 @@ def cascade_delete(tables: Mapping[str, DataFrame], dead_companies: Column) -> d
     """
     emp, hist, mis = tables["empresas"], tables["empresa_historial"], tables["misiones"]
     hal, evi, sen, cos = tables["hallazgos"], tables["evidencias"], tables["senales"], tables["costos_ia"]
-    dead_co = emp.where(dead_companies).select("id")
+    # written once each, as several tables look them up
+    dead_co = durable(emp.where(dead_companies).select("id"))
     dead_mis = mis.join(dead_co.withColumnRenamed("id", "empresa_id"), "empresa_id", "left_semi").select("id")
-    dead_hal = hal.join(dead_mis.withColumnRenamed("id", "mision_id"), "mision_id", "left_semi").select("id")
+    dead_mis = durable(dead_mis)
+    dead_hal = durable(hal.join(dead_mis.withColumnRenamed("id", "mision_id"), "mision_id", "left_semi").select("id"))
     no_flag = F.lit(False).alias("_anulada")
     out = {
         "empresas": emp.join(dead_co, "id", "left_anti").select("*", no_flag),

@@ -60,9 +60,9 @@ def company_fields(matched: DataFrame, zones: DataFrame, as_of: dt.datetime) ->
         F.try_element_at(F.create_map(*[F.lit(x) for pair in IMPORT_STAGES for x in pair]), F.col("estado")),
         F.lit("no_investigada"),
     )
-    rows = matched.where(F.col("accion") != "omitir").join(
-        zones.select("zona", "localidad_id", "partido_id", "provincia_id"), "zona", "left"
-    )
+    places = zones.select(F.col("zona").alias("_zona"), "localidad_id", "partido_id", "provincia_id")
+    zone = prospects.spread_nulls(F.col("zona"), F.col("id"))
+    rows = matched.where(F.col("accion") != "omitir").join(places, zone.eqNullSafe(F.col("_zona")), "left")
     return rows.select(
         "id",
         "seq",

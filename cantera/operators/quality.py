@@ -137,6 +137,10 @@ def history_rules() -> dict[str, Column]:
     }
 
 
+def audit_rules() -> dict[str, Column]:
+    return {"actor_invalido": _not_in("actor_tipo", ACTOR_TYPES)}
+
+
 def evidence_rules() -> dict[str, Column]:
     return {
         "sin_fuente": F.col("url").isNull() & F.col("identificador").isNull(),
@@ -410,6 +414,8 @@ CHECK_HISTORY_ROWS_SQL = _rules_sql(
     },
 )
 
+CHECK_AUDIT_ROWS_SQL = _rules_sql("audit_logs", {"actor_invalido": "(actor_tipo is null or actor_tipo not in ('humano','agente','sistema'))"})
+
 CHECK_EVIDENCE_ROWS_SQL = _rules_sql(
     "evidencias",
     {

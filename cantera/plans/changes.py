@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cantera.functions.time import utc_date
 from cantera.operators import changes, quality
 from cantera.session import new_output_dir
-from cantera.sources.sinks import append_log, write_snapshot
+from cantera.sources.sinks import append_log, read_log, write_snapshot
 from cantera.sources.tables import Tables
 
 
@@ -24,8 +24,7 @@ def append_audit_log(spark: SparkSession, root: str, batch_id: str = "empresa_hi
     log_dir = new_output_dir(spark, "audit_log")
     for _ in range(2):
         append_log(batch, log_dir, batch_id, utc_date("creado"))
-    log = spark.read.parquet(log_dir)
-    return log.groupBy(F.col("dia").cast("date").alias("dia")).agg(F.count(F.lit(1)).alias("filas"))
+    return read_log(spark, log_dir, batch.schema).groupBy(F.col("dia").cast("date").alias("dia")).agg(F.count(F.lit(1)).alias("filas"))
 
 
 def field_values_as_of(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,12 @@ def check_history_rows(spark: SparkSession, root: str) -> DataFrame:
     return write_checked(spark, flagged, "empresa_historial")
 
 
+def check_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the store's change log whose actor type is unknown."""
+    flagged = quality.with_violations(Tables(spark, root).audit_logs, quality.audit_rules())
+    return write_checked(spark, flagged, "audit_logs")
+
+
 def check_evidence_rows(spark: SparkSession, root: str) -> DataFrame:
     flagged = quality.with_violations(Tables(spark, root).evidencias, quality.evidence_rules())
     return write_checked(spark, flagged, "evidencias")

@@ -8,14 +8,15 @@ micro-batch runs ``apply_batch`` through ``foreachBatch``:
 2. they are compared with the winners stored by earlier batches for the same
    ids only (a semi-join before any aggregation), and only a change with a
    greater ``seq`` wins, so a late, older change loses whatever its arrival
-   time;
+   time; winners and companies are kept in buckets by a hash of the prospect id,
+   and a batch reads only the buckets of its own ids;
 3. the new winners are written as this batch's partition of the winners
    table and one audit row per applied change is appended to the audit log.
 
 4. the companies that the batch touched are written, merged, as its part of the
    companies snapshot (``companies/epoch=<id>``).
 
-A micro-batch therefore writes in proportion to its own changes. The compacted
+A micro-batch therefore reads and writes in proportion to its own changes. The compacted
 snapshot is the base table merged with all winners (``synced_companies``).
 
 Every output is keyed by the batch (epoch) id: a batch replayed after a
@@ -29,11 +30,12 @@ batches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cantera.functions.time import DEFAULT_AS_OF, instant, utc_date
 from cantera.operators import prospects
@@ -48,6 +50,14 @@ AUDIT_ROWS = (
 )
 
 
+#: Buckets of the stored winners and companies. More let a small batch read less of a large store.
+BUCKETS = 32
+
+
+def bucket(origen_local_id: str = "origen_local_id", buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(origen_local_id), F.lit(buckets)).cast("int")
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -56,21 +66,24 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def stored_winners(
-    spark: SparkSession, out: str, before_epoch: int | None = None, keys: DataFrame | None = None
+    spark: SparkSession, out: str, before_epoch: int | None = None, keys: DataFrame | None = None, buckets: Sequence[int] | None = None
 ) -> DataFrame | None:
     """The winning sync row per prospect id over the batches stored so far.
 
     With ``keys`` (a frame of ``origen_local_id``), only those ids are looked
-    up: the stored rows are semi-joined to them before the aggregation.
+    up: the stored rows are semi-joined to them before the aggregation. ``buckets``
+    names the only ones to read.
     """
     table = _read_or_none(spark, f"{out}/winners")
     if table is None:
         return None
     if before_epoch is not None:
         table = table.where(F.col("epoch") < before_epoch)
+    if buckets is not None:
+        table = table.where(F.col("bucket").isin(*buckets))
     if keys is not None:
         table = table.join(keys.select("origen_local_id").distinct(), "origen_local_id", "left_semi")
-    cols = [c for c in table.columns if c not in ("origen_local_id", "epoch")]
+    cols = [c for c in table.columns if c not in ("origen_local_id", "epoch", "bucket")]
     return (
         table.groupBy("origen_local_id")
         .agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("w"))
@@ -78,12 +91,31 @@ def stored_winners(
     )
 
 
+def keyed_companies(spark: SparkSession, base_companies: DataFrame, out: str) -> DataFrame:
+    """The companies that came from a device, written in buckets when the sync first starts."""
+    path = f"{out}/keyed_companies"
+    marker = f"{path}/_SUCCESS"
+    try:
+        spark.read.text(marker)
+    except AnalysisException:
+        from_device = base_companies.where(F.col("origen_local_id").isNotNull()).withColumn("bucket", bucket())
+        from_device.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    return spark.read.schema(StructType([*base_companies.schema, StructField("bucket", IntegerType())])).parquet(path)
+
+
 def apply_batch(
     spark: SparkSession, batch: DataFrame, epoch: int, base_companies: DataFrame, out: str, as_of: dt.datetime
 ) -> None:
-    """Apply one micro-batch of feed rows (see the module notes)."""
-    incoming = prospects.sync_rows(batch)
-    previous = stored_winners(spark, out, before_epoch=epoch, keys=incoming)
+    """Apply one micro-batch of feed rows (see the module notes).
+
+    ``base_companies`` may have a ``bucket`` column, as ``keyed_companies`` gives it; then only
+    the batch's own buckets are read.
+    """
+    incoming = durable(prospects.sync_rows(batch).withColumn("bucket", bucket()))
+    own = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    if "bucket" in base_companies.columns:
+        base_companies = base_companies.where(F.col("bucket").isin(*own)).drop("bucket")
+    previous = stored_winners(spark, out, before_epoch=epoch, keys=incoming, buckets=own)
     if previous is None:
         applied = incoming.withColumn("_nuevo", F.lit(True))
     else:
@@ -100,11 +132,11 @@ def apply_batch(
         .withColumn("epoch", F.lit(epoch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
+        .partitionBy("bucket", "epoch")
         .parquet(f"{out}/winners")
     )
     touched = durable(base_companies.join(applied.select("origen_local_id"), "origen_local_id", "left_semi"))
-    merged, _ = prospects.merge_device_changes(touched.select(*base_companies.columns), applied.drop("_nuevo"), as_of)
+    merged, _ = prospects.merge_device_changes(touched.select(*base_companies.columns), applied.drop("_nuevo", "bucket"), as_of)
     merged.write.mode("overwrite").parquet(f"{out}/companies/epoch={epoch}")
     owners = touched.select("origen_local_id", F.lit(True).alias("_stored"))
     stamp = instant(as_of)
@@ -139,8 +171,9 @@ def run_device_sync(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(feed_dir)
+    companies = keyed_companies(spark, base_companies, out)
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(spark, df, epoch, base_companies, out, as_of))
+        stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(spark, df, epoch, companies, out, as_of))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
