@@ -12,6 +12,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,7 @@ from cantera.functions.keys import GENERIC_DOMAINS
 from cantera.operators import changes as changes_ops
 from cantera.operators import keys, scoring
 from cantera.plans import changes, device, missions, quality
+from cantera.plans import scoring as scoring_jobs
 from cantera.session import new_output_dir
 from cantera.sources.sinks import append_log, read_log
 from cantera.sources.tables import conform_table
@@ -285,6 +287,12 @@ def test_upsert_replaces_listed_columns_and_keeps_ids(spark):
 # --- lead scoring -----------------------------------------------------------------
 
 
+def test_lead_model_works_after_a_job_observed_metrics(spark, sf0001):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3 and scoring_jobs.company_lead_score(spark, sf0001).count() > 0
+
+
 def test_lead_model_separates_held_out_outcomes(spark):
     # Made-up companies for the test: clients score high, discarded ones low.
     rows = []
