@@ -90,6 +90,17 @@ from k left join b using (empresa_id, campo) left join l using (empresa_id, camp
 """
 
 
+def attach_parent(rows: DataFrame, parents: DataFrame, parent: Column, column: str) -> DataFrame:
+    """Let ``column`` of all rows name the one row of ``parents`` that meets the condition.
+
+    Anything but one such parent is an error, as rows would vanish or multiply.
+    """
+    found = [r.id for r in parents.where(parent).select("id").limit(2).collect()]
+    if len(found) != 1:
+        raise ValueError(f"{column} needs one parent, but {'several match' if found else 'none matches'}")
+    return rows.withColumn(column, F.lit(found[0]))
+
+
 def insert_missing(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add incoming rows whose key is new, one for each key; existing rows stay untouched."""
     new = incoming.join(target.select(*keys), list(keys), "left_anti").dropDuplicates(list(keys))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -347,12 +347,10 @@ SCOPED_BUDGETS = {
 }
 
 
-def calls_past_budget(costos: DataFrame, misiones: DataFrame, budgets=SCOPED_BUDGETS, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Calls made when a budget was used up already: by earlier calls of the same local day or month.
+def budgeted_calls(costos: DataFrame, misiones: DataFrame, budgets=SCOPED_BUDGETS, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """A row for each call and budget that it counts towards: the global one, its mission type's and its strategy's.
 
-    Each call counts towards the global budget and those of its mission's type and strategy.
-    Spend is first added up by minute, which gives what each minute starts from; only the
-    calls of minutes in which a limit may be reached or exceeded are then put in order.
+    A call without a known mission only counts towards the global budget.
     """
     kinds = misiones.select(F.col("id").alias("_m"), "mission_type", "estrategia_id")
     with_mission = costos.join(kinds, spread_nulls(F.col("mision_id"), F.col("id")).eqNullSafe(F.col("_m")), "left")
@@ -361,14 +359,51 @@ def calls_past_budget(costos: DataFrame, misiones: DataFrame, budgets=SCOPED_BUD
         F.when(owner[name].isNotNull(), F.struct(F.lit(name).alias("alcance"), owner[name].alias("de"), F.lit(day).alias("tope_dia"), F.lit(month).alias("tope_mes")))
         for name, (day, month) in budgets.items()
     ]
-    calls = with_mission.select(
-        "id",
-        "creado",
-        effective_cost().cast("decimal(12,6)").alias("costo_usd"),
-        local_date("creado", zone).alias("dia"),
-        F.date_trunc("minute", "creado").alias("minuto"),
-        F.inline(F.array_compact(F.array(*limits))),
-    )
+    cost = effective_cost().cast("decimal(12,6)").alias("costo_usd")
+    return with_mission.select("id", "creado", cost, local_date("creado", zone).alias("dia"), F.inline(F.array_compact(F.array(*limits))))
+
+
+def scope_budget_status(costos: DataFrame, misiones: DataFrame, budgets=SCOPED_BUDGETS, zone: str = BUSINESS_ZONE, warn_pct: int = 80) -> DataFrame:
+    """Each budget's spend on every local day with calls, and in the month so far.
+
+    estado is ``corte`` from a limit on, ``aviso`` from ``warn_pct`` percent of one, else ``ok``.
+    """
+    calls = budgeted_calls(costos, misiones, budgets, zone)
+    daily = calls.groupBy("alcance", "de", "tope_dia", "tope_mes", "dia").agg(F.sum("costo_usd").cast("decimal(22,6)").alias("gasto_dia"))
+    month = Window.partitionBy("alcance", "de", month_start(F.col("dia"))).orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
+    spent = daily.withColumn("gasto_mes", F.sum("gasto_dia").over(month).cast("decimal(22,6)"))
+
+    def reached(percent: int) -> Column:
+        return (F.col("gasto_dia") * 100 >= F.col("tope_dia") * percent) | (F.col("gasto_mes") * 100 >= F.col("tope_mes") * percent)
+
+    estado = F.when(reached(100), "corte").when(reached(warn_pct), "aviso").otherwise("ok")
+    return spent.select("alcance", F.nullif("de", F.lit("")).alias("clave"), "dia", "gasto_dia", "gasto_mes", estado.alias("estado"))
+
+
+SCOPE_BUDGET_STATUS_SQL = """
+with c as (
+  select coalesce(actual_cost_usd, estimated_cost_usd) as costo,
+         timezone('America/Argentina/Buenos_Aires', k.creado)::date as dia, m.mission_type, m.estrategia_id
+  from costos_ia k left join misiones m on m.id = k.mision_id
+), s as (
+  select 'global' as alcance, null as clave, dia, costo, 2.00 as d, 50.00 as m from c
+  union all select 'mission_type', mission_type, dia, costo, 0.30, 1.50 from c where mission_type is not null
+  union all select 'estrategia', estrategia_id, dia, costo, 0.20, 1.00 from c where estrategia_id is not null
+), g as (select alcance, clave, dia, d, m, sum(costo)::decimal(22,6) as gasto_dia from s group by all
+), r as (select *, sum(gasto_dia) over (partition by alcance, clave, date_trunc('month', dia) order by dia)::decimal(22,6) as gasto_mes from g)
+select alcance, clave, dia, gasto_dia, gasto_mes,
+       case when gasto_dia >= d or gasto_mes >= m then 'corte' when gasto_dia >= 0.8 * d or gasto_mes >= 0.8 * m then 'aviso' else 'ok' end as estado
+from r
+"""
+
+
+def calls_past_budget(costos: DataFrame, misiones: DataFrame, budgets=SCOPED_BUDGETS, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Calls made when a budget was used up already: by earlier calls of the same local day or month.
+
+    Spend is first added up by minute, which gives what each minute starts from; only the
+    calls of minutes in which a limit may be reached or exceeded are then put in order.
+    """
+    calls = budgeted_calls(costos, misiones, budgets, zone).withColumn("minuto", F.date_trunc("minute", "creado"))
     spent = F.coalesce("costo_usd", F.lit(0))
     scope = ["alcance", "de"]
     minutes = calls.groupBy(*scope, "tope_dia", "tope_mes", "dia", "minuto").agg(F.sum(spent).alias("gasto"), F.sum(F.greatest(spent, F.lit(0))).alias("_most"))

@@ -48,6 +48,12 @@ def spend_by_mission_type(spark: SparkSession, root: str) -> DataFrame:
     return spend.spend_by_mission_type(t.costos_ia, t.misiones)
 
 
+def scope_budget_status(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and month-to-date spend against the global budget and those of mission types and strategies."""
+    t = Tables(spark, root)
+    return spend.scope_budget_status(t.costos_ia, t.misiones)
+
+
 def calls_past_budget(spark: SparkSession, root: str) -> DataFrame:
     """Model calls made when a budget that covers them was used up already."""
     t = Tables(spark, root)

@@ -131,3 +131,13 @@ def test_a_sync_batch_reads_only_its_own_buckets(spark, sf001):
         assert "PartitionFilters: [isnotnull(bucket" in plan
     ids = [r.origen_local_id for r in winners.select("origen_local_id").collect()]
     assert set(spark.createDataFrame([(i,) for i in ids], "origen_local_id string").select(device_sync.bucket()).distinct().collect()) == {(3,)}
+
+
+def test_attached_parents_are_unique(spark):
+    parents = spark.createDataFrame([("1", "AR"), ("2", "UY"), ("3", "UY")], "id string, codigo string")
+    rows = spark.createDataFrame([("a",), ("b",)], "nombre string")
+    attached = changes.attach_parent(rows, parents, F.col("codigo") == "AR", "pais_id")
+    assert sorted(map(tuple, attached.collect())) == [("a", "1"), ("b", "1")]
+    for code, reason in (("UY", "several"), ("BR", "none")):
+        with pytest.raises(ValueError, match=reason):
+            changes.attach_parent(rows, parents, F.col("codigo") == code, "pais_id")
