@@ -5,7 +5,8 @@ of term and weight. A licence file, and the comment that opens any other file, i
 compared as a whole with full licence texts. Lines, and sentences that run over several
 lines, are compared with the usual notices if they speak of a licence. An SPDX tag names
 its licence and needs no comparison. The tag counts before a full text, that before a
-notice, and a notice before a mere reservation of all rights. A licence file (named
+notice, and a notice before a mere reservation of all rights, which also gives way to the
+licence of the folder. What a text says it is not licensed under is left out. A licence file (named
 LICENSE, LICENCE, COPYING or NOTICE) holds for its folder: files without a notice
 inherit from the nearest folder above that has one, found by joining each folder's
 path prefixes with the folders' licences.
@@ -30,6 +31,8 @@ MIN_COSINE = 0.6
 MIN_TEXT_COSINE = 0.9
 #: A passage speaks of a licence if it has one of these words, in any case.
 CUES = r"(?i)licen[cs]e|released under|public domain|copyright"
+#: A denial, up to the end of its sentence; comment marks may stand between its words.
+DENIED = r"(?i)\b(?:not|never|no longer|isn't|aren't)[\s*#/]+(?:\w+[\s*#/]+){0,2}(?:licen[cs]ed|released)[\s*#/]+under[^.]*"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.][^/]*)?$"
 #: A sentence ends at a full stop before a capital, or at a line without letters and digits.
 SENTENCE_END = r"(?<=[.])[^\p{L}\p{N}]+(?=\p{Lu})|\n[^\p{L}\p{N}\n]*\n"
@@ -176,7 +179,7 @@ def licence_passages(files: DataFrame) -> DataFrame:
     ``titled`` is the licence that a whole text's title names, if the title is needed to tell.
     """
     speaking = files.where(F.col("text").rlike(CUES))
-    untagged = F.regexp_replace("text", r"SPDX-License-Identifier:[^\n]*", "")
+    untagged = F.regexp_replace(F.regexp_replace("text", r"SPDX-License-Identifier:[^\n]*", ""), DENIED, "")
     parts = F.concat(F.split(untagged, "\n"), F.split(untagged, SENTENCE_END))
     cued = F.filter(parts, lambda part: part.rlike(CUES))
     said = speaking.select("doc_id", "path", F.explode(F.array_distinct(F.transform(cued, F.trim))).alias("passage"), F.lit(False).alias("whole"))
@@ -214,26 +217,31 @@ def scan_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     )
     folder = F.regexp_replace("path", "(^|/)[^/]*$", "")
     of_folder = (
-        own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(_best("kind").alias("best"))
-        .select("above", F.col("best.licence").alias("inherited"), F.col("best.cosine").alias("inherited_cosine"))
+        own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("licensed")).agg(_best("kind").alias("best"))
+        .select("licensed", F.col("best.licence").alias("inherited"), F.col("best.cosine").alias("inherited_cosine"))
     )
     folders = files.where("path is not null").select(folder.alias("folder")).distinct()
     steps = F.split("folder", "/")
     ancestors = folders.select(
         "folder", F.explode(F.sequence(F.lit(0), F.size(steps))).alias("depth")
     ).withColumn("above", F.array_join(F.slice(steps, F.lit(1), F.col("depth")), "/"))
+    # null-safe, so that Spark may split the rows of the root, which is above every folder
     nearest = saved(
-        ancestors.join(of_folder, "above").groupBy("folder")
+        ancestors.join(of_folder, F.col("above").eqNullSafe(F.col("licensed"))).groupBy("folder")
         .agg(F.max_by(F.struct("above", "inherited", "inherited_cosine"), "depth").alias("from")).select("folder", "from.*"),
         "folder-licences",
     )
-    mine = own.select(F.col("doc_id").alias("own_id"), F.col("path").alias("own_path"), "licence", "cosine")
+    reserved = (F.col("kind") == 3) & ~F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
+    mine = own.select(F.col("doc_id").alias("own_id"), F.col("path").alias("own_path"), "licence", "cosine", reserved.alias("reserved"))
+    from_text = F.col("licence").isNotNull() & ~(F.col("reserved") & F.col("inherited").isNotNull())
     return (
         files.select("doc_id", "path", folder.alias("in_folder"))
         .join(mine, F.col("doc_id").eqNullSafe(F.col("own_id")) & F.col("path").eqNullSafe(F.col("own_path")), "left")
         .join(nearest, F.col("in_folder") == F.col("folder"), "left")
         .select(
-            "doc_id", "path", F.coalesce("licence", "inherited").alias("licence"), F.coalesce("cosine", "inherited_cosine").alias("cosine"),
-            F.when(F.col("licence").isNotNull(), F.col("path")).otherwise(F.col("above")).alias("found_in"),
+            "doc_id", "path",
+            F.when(from_text, F.col("licence")).otherwise(F.col("inherited")).alias("licence"),
+            F.when(from_text, F.col("cosine")).otherwise(F.col("inherited_cosine")).alias("cosine"),
+            F.when(from_text, F.col("path")).otherwise(F.col("above")).alias("found_in"),
         )
     )

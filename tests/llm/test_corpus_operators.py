@@ -266,6 +266,17 @@ let x;"""
     assert licence_of(spark, [(path, text) for path, (text, _) in expected.items()]) == {path: licence for path, (_, licence) in expected.items()}
 
 
+def test_reserved_rights_and_denials_leave_the_folder_its_licence(spark):
+    go = "// Copyright 2009 The Go Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\n\npackage main"
+    files = {
+        "a/LICENSE": ("Released under the MIT License.", "MIT"), "a/x.c": ("// Copyright (c) 2019 Foo. All rights reserved.\nint x;", "MIT"), "a/b/y.go": (go, "MIT"),
+        "a/not.py": ("# This file is NOT licensed under the Apache License, Version 2.0.", "MIT"), "b/not.py": ("# It is not\n# licensed under the Apache License, Version 2.0", None),
+        "b/x.c": ("// Copyright (c) 2019 Foo. All rights reserved.", "Proprietary"), "c/LICENSE": ("Copyright Foo. All rights reserved.", "Proprietary"),
+        "c/but.py": ("# Not released under GPL. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    }
+    assert licence_of(spark, [(path, text) for path, (text, _) in files.items()]) == {path: licence for path, (_, licence) in files.items()}
+
+
 def test_licence_files_are_judged_by_their_whole_text(spark):
     texts = dict(licenses.full_texts())
     # texts as other projects wrap and fill them in; the titles of the last two are swapped in for the test
