@@ -18,8 +18,8 @@ which has at most ``min_words`` lines.
 
 Defined results for odd rows: null and blank texts stay as they are; rows equal in
 doc_id and text count as one document and come out alike; a null doc_id comes last.
-Lines are compared without outer blanks, by a 64-bit hash and their numbers of words
-and characters.
+Lines are compared without outer blanks, by two 64-bit hashes, and documents are told
+apart by a hash of 128 bits.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SLICES = 4096
 
 
 def document_key() -> Column:
-    return F.xxhash64("doc_id", "text")
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")))))
 
 
 def counted_before(df: DataFrame, group: list[str], order: str, slice_: Column) -> DataFrame:
@@ -60,14 +60,15 @@ def counted_before(df: DataFrame, group: list[str], order: str, slice_: Column)
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with words: document, line number, place among such lines, id and words."""
+    """One row for each line with words: document, line number, words, and two hashes that name the line."""
     return (
         docs.where("text is not null")
-        .select("doc_id", document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select("doc_id", document_key().alias("key"), "text")  # on its own, as it is once for each text and not for each line
+        .select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("doc_id", "key", "line_no", F.trim("line").alias("line"))
-        .select("doc_id", "key", "line_no", F.regexp_count("line", F.lit(WORD)).alias("words"), F.length("line").alias("chars"), "line")
+        .select("doc_id", "key", "line_no", F.regexp_count("line", F.lit(WORD)).alias("words"), "line")
         .where("words > 0")
-        .select("doc_id", "key", "line_no", "words", F.xxhash64("line", "words", "chars").alias("id"))
+        .select("doc_id", "key", "line_no", "words", F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("id2"))
     )
 
 
@@ -77,12 +78,12 @@ def repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
     Adds the ``rank`` of the line, its place ``at`` in the document, and the lengths
     of the shortest runs of ``min_words`` words that start (``ahead``) and end (``back``) there.
     """
-    ids = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").withColumn("all", F.lit(0))
+    ids = lines.groupBy("id", "id2").agg(F.count("*").alias("n")).where("n > 1").withColumn("all", F.lit(0))
     slice_ = F.shiftright("id", 52)
-    ranks = saved(counted_before(ids, ["all"], "id", slice_).select("id", F.col("before").alias("rank")), "line-ranks")
+    ranks = saved(counted_before(ids, ["all"], "id", slice_).select("id", "id2", F.col("before").alias("rank")), "line-ranks")
     in_order = Window.partitionBy("key").orderBy("line_no")
     # rows of a repeated document share their places, so that these have no gaps
-    numbered = lines.withColumn("at", F.dense_rank().over(in_order)).join(ranks, "id").dropDuplicates(["key", "line_no"])
+    numbered = lines.withColumn("at", F.dense_rank().over(in_order)).join(ranks, ["id", "id2"]).dropDuplicates(["key", "line_no"])
     stretch = Window.partitionBy("key", "stretch")
     upto = stretch.orderBy("at")
     placed = (
@@ -91,10 +92,12 @@ def repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
         .where(F.col("stretch_words") >= min_words)
         .withColumn("end", F.sum("words").over(upto))
         .withColumn("begin", F.col("end") - F.col("words"))
+        .withColumn("rest", -F.col("begin"))
         .withColumn("last", F.max("at").over(stretch))
         .withColumn("first", F.min("at").over(stretch))
     )
-    after = F.min("at").over(stretch.orderBy("begin").rangeBetween(min_words, Window.unboundedFollowing))
+    # from the stretch's end backwards, as Spark reads a frame that only grows just once
+    after = F.min("at").over(stretch.orderBy("rest").rangeBetween(Window.unboundedPreceding, -min_words))
     ahead = F.coalesce(after, F.when(F.col("stretch_words") - F.col("begin") >= min_words, F.col("last") + 1)) - F.col("at")
     until = F.max("at").over(stretch.orderBy("end").rangeBetween(Window.unboundedPreceding, -min_words))
     back = F.col("at") + 1 - F.coalesce(until + 1, F.when(F.col("end") >= min_words, F.col("first")))
@@ -145,19 +148,34 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return gone.join(places, ["key", "at"]).select("key", "line_no")
 
 
+def lines_left(text: Column, gone: Column) -> Column:
+    """The text without the lines whose numbers ``gone`` lists, in order; what lies between two of them is copied at once."""
+    lines = F.split(text, "\n")
+    whole = F.struct(lines.alias("lines"), F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines))).alias("cuts"))
+
+    def left(row: Column) -> Column:
+        def between(i: Column) -> Column:
+            before, after = F.get(row["cuts"], i - 1), F.get(row["cuts"], i)
+            return F.slice(row["lines"], before + 2, after - before - 1)
+
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(1), F.size(row["cuts"]) - 1), between)), "\n")
+
+    # as an array of one, so that the text is split once and not for every stretch
+    return F.get(F.transform(F.array(whole), left), F.lit(0))
+
+
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with later copies of repeated runs deleted from ``text``.
 
     Adds ``lines_removed`` (in place of a column of that name). A document that was a copy as a whole keeps its row, with an empty text.
     """
     gone = saved(
-        repeated_lines(docs, min_words).groupBy("key").agg(F.collect_list("line_no").alias("gone")).withColumnRenamed("key", "gone_key"),
+        repeated_lines(docs, min_words).groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("gone")).withColumnRenamed("key", "gone_key"),
         "deleted-lines",
     )
-    left = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     # texts move by shuffle at every size: a small list of deletions would be broadcast, a large one not
     rows = docs.select(document_key().alias("doc_key"), F.struct(*docs.columns).alias("row"))
-    kept_text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n")).alias("text")
+    kept_text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(lines_left(F.col("row.text"), F.col("gone"))).alias("text")
     return rows.join(gone.hint("merge"), F.col("doc_key") == F.col("gone_key"), "left").select(
         *[kept_text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"],
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),

@@ -105,6 +105,14 @@ def test_a_repeated_row_counts_as_one_document(spark):
     assert {r.doc_id: r.text for r in result}[2] == "own words"
 
 
+def test_a_text_with_very_many_deleted_lines(spark):
+    lines = [f"line {i} of a text that is there twice" for i in range(60_000)]
+    rows = [(1, "\n".join(lines), "s"), (2, "\n".join(["own first", *lines[:30_000], "own middle", *lines[30_000:]]), "s")]
+    result = {r.doc_id: r for r in line_runs.without_repeated_runs(documents(spark, rows)).collect()}
+    assert result[1].lines_removed == 0 and result[1].text == rows[0][1]
+    assert result[2].lines_removed == 60_000 and result[2].text == "own first\nown middle"
+
+
 @pytest.mark.parametrize("subtree_rows", [simhash.SUBTREE_ROWS, 3])
 def test_trie_join_finds_all_near_fingerprints(spark, subtree_rows):
     rng = np.random.default_rng(3)
