@@ -29,9 +29,8 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cantera.llm.byte_bpe import OTHER, Vocabulary, default_vocabulary
+from cantera.llm.byte_bpe import Vocabulary, default_vocabulary
 from cantera.llm.languages import START, default_pieces
 from cantera.llm.tables import read_table, saved
 
@@ -82,15 +81,8 @@ class Side:
 
 
 def byte_side(path: str) -> Side:
-    """The byte-level vocabulary; its library splits texts beyond Latin letters and common punctuation."""
-    vocabulary, library = replace(Vocabulary.read(path), special={}), Tokenizer.from_file(path).pre_tokenizer
-
-    def words(text: str) -> list[str]:
-        if OTHER.search(text):
-            return [text[a:b] for _, (a, b) in library.pre_tokenize_str(text)]
-        return vocabulary.pre_tokens(text)
-
-    return Side(words, lambda words: vocabulary.merge([w.encode() for w in words]), vocabulary.token_bytes)
+    vocabulary = replace(Vocabulary.read(path), special={})
+    return Side(vocabulary.pre_tokens, lambda words: vocabulary.merge([w.encode() for w in words]), vocabulary.token_bytes)
 
 
 def piece_side(path: str) -> Side:

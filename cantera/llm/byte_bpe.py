@@ -8,15 +8,16 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import regex
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-# The split of byte-level BPE: contractions, letters, numbers, other characters (each
-# with a space before it, if any), and white space.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# The same split for texts of Latin letters, digits and common punctuation, where the
-# standard library's faster classes agree with it; OTHER finds a character beyond these.
+# The split of byte-level BPE (contractions, letters, numbers, other characters, each with
+# a space before it, if any, and white space) for texts of Latin letters, digits and common
+# punctuation, where the standard library's classes agree with the vocabulary's own. OTHER
+# finds a character beyond these; such texts are split by the vocabulary's library, as what
+# counts as a letter depends on its version of Unicode.
 OTHER = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ‐-‧‰-⁞]")
 LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
 LATIN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+")
@@ -48,6 +49,7 @@ class Vocabulary:
     merged: np.ndarray
     token_bytes: list[bytes]
     special: dict[str, int]
+    splitter: PreTokenizer
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -67,15 +69,19 @@ class Vocabulary:
         for char, byte in chars.items():
             byte_ids[byte] = ids[char]
         merged = np.array([ids[a + b] for a, b in merges], np.int64)
-        return cls(byte_ids, pairs[order], order, merged[order], token_bytes, special)
+        return cls(byte_ids, pairs[order], order, merged[order], token_bytes, special, Tokenizer.from_file(path).pre_tokenizer)
+
+    def split(self, text: str) -> list[str]:
+        if OTHER.search(text):
+            return [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
+        return LATIN_SPLIT.findall(text)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The text's pre-tokens; special tokens in it stay whole."""
-        split = LATIN_SPLIT if text.isascii() and not re.search("[\x1c-\x1f]", text) or not OTHER.search(text) else SPLIT
         if not any(s in text for s in self.special):
-            return split.findall(text)
+            return self.split(text)
         parts = re.split("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")", text)
-        return [t for i, part in enumerate(parts) for t in ([part] if i % 2 else split.findall(part))]
+        return [t for i, part in enumerate(parts) for t in ([part] if i % 2 else self.split(part))]
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, one after another, and how many each word has.

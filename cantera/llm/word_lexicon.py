@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantera.llm.byte_bpe import Vocabulary, default_vocabulary
-from cantera.llm.tables import read_table
+from cantera.llm.tables import read_table, saved
 
 LEXICON_WORDS = 32_768
 LONGEST_WORD = 40
@@ -128,10 +128,21 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The corpus's most frequent words between spaces, at most ``limit``."""
+    """The corpus's most frequent words between spaces, at most ``limit``.
+
+    Words are first counted by how frequent they are, in steps of a sixteenth of a doubling:
+    the least frequent step that still fits is the last one taken, so that only the chosen
+    words reach the driver.
+    """
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    top = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
-    return [row.word for row in top.select("word").collect()]
+    counts = saved(words.groupBy("word").count().where("count > 1").withColumn("step", F.floor(F.log2("count") * 16)), "word-counts")
+    lowest, taken = None, 0
+    for row in counts.groupBy("step").agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        taken += row.n
+        if taken > limit:
+            break
+        lowest = row.step
+    return [] if lowest is None else [row.word for row in counts.where(F.col("step") >= lowest).select("word").collect()]
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -180,12 +191,13 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Encode and decode all rows; the number of tokens and digests of the ids and of the decoded text."""
+    """Encode and decode all rows: the ``ids``, how many they are, and digests of them and of the decoded text."""
     return decode(encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 

@@ -139,7 +139,7 @@ def test_near_copies_leave_one_document(spark, corpus):
 
 def test_tokens_are_those_of_the_library(spark, corpus):
     rng = random.Random(2)
-    parts = ["a", "aa", "b", " ", "  ", "\n", "'s", "é", "²", "½", "中文", "😀", "<|endoftext|>", "_", "\x1c", "\x85", "\xa0", "Ⅷ", "12", "\r\n", "!", "́"]
+    parts = ["a", "aa", "b", " ", "  ", "\n", "'s", "é", "²", "½", "中文", "😀", "<|endoftext|>", "_", "\x1c", "\x85", "\xa0", "Ⅷ", "12", "\r\n", "!", "ᲀ", "\U0001e030", "́"]
     odd = [(1000 + i, "".join(rng.choices(parts, k=rng.randint(0, 40))), "x") for i in range(300)]
     rows = [r for r in corpus if r[0] is not None] + odd + [(2000, "a" * 5000, "x")]
     library = Tokenizer.from_file(default_vocabulary())
