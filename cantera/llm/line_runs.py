@@ -35,7 +35,9 @@ SLICES = 4096
 
 
 def document_key() -> Column:
-    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")))))
+    """128 bits that name a document, from two hashes, which need no copy of the text."""
+    hashes = [F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")]
+    return F.unhex(F.concat(*[F.lpad(F.hex(h), 16, "0") for h in hashes]))
 
 
 def counted_before(df: DataFrame, group: list[str], order: str, slice_: Column) -> DataFrame:
