@@ -2,17 +2,22 @@
 
 Vectors are cut in half and each half is quantised with a codebook of its own; a pair
 of centroids is a cell. A query visits cells in order of the summed distance of its
-halves to the centroids, with a heap, until they hold a set share of all vectors, and
-the vectors in them are ranked by exact cosine. The share is measured when the
-codebooks are fitted: enough for TARGET_RECALL against brute force on a bounded sample.
-Every vector is indexed.
+halves to the centroids, with a heap, until they hold a set number of vectors, and the
+vectors in them are ranked by exact cosine. Every vector is indexed.
 
-Neighbouring cells form blocks of about equal size and a large cell spans several, so
-a task compares one block with one part of the queries. Equal vectors are searched once;
-of each, only the smallest ids can be among the nearest.
+How many vectors to visit is measured on the whole table: a bounded number of sample
+queries is compared with every vector, and the cells are followed until TARGET_RECALL
+of their true nearest are reached. The share of the table that a query visits falls as
+the table grows, as its nearest vectors come nearer.
+
+Neighbouring cells form blocks of about equal size and a large cell spans several. A
+query goes to the blocks that hold its cells; vectors stay where they are, but for
+blocks with very many visitors, which several tasks share. Equal vectors are searched
+once; of each, only the smallest ids can be among the nearest.
 
 Defined results for odd rows: vectors that are null, zero or have null or non-finite
-components are neither queries nor candidates; ties go to the smaller vec_id.
+components are neither queries nor candidates, nor are those of another length than
+most; ties go to the smaller vec_id; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,16 +32,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantera.llm.tables import read_table, saved
-from cantera.llm.vectors import matrix, unit, usable
+from cantera.llm.vectors import matrix, of_one_length, unit, usable
 
 NEAREST = 5
 SAMPLE_ROWS = 10_000
-SAMPLE_QUERIES = 200
+SAMPLE_QUERIES = 400
 TARGET_RECALL = 0.97
-#: Mean number of vectors in a cell, vectors in a block and queries in a part.
-CELL_ROWS = 128
+#: Mean number of vectors in a cell while the codebooks grow, and their largest size.
+CELL_ROWS = 4
+MAX_CENTROIDS = 1024
+#: Vectors in a block, and visiting queries that one task compares with it.
 BLOCK_ROWS = 4096
-PART_QUERIES = 1024
+PART_QUERIES = 4096
 
 
 def squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -70,47 +77,62 @@ class MultiIndex:
         first, second = (d.argmin(1) for d in self.distances(rows))
         return first * len(self.books[1]) + second
 
-    def visit(self, first: np.ndarray, second: np.ndarray) -> Iterator[int]:
-        """Cells in order of summed distance: a heap holds the next pair of each row that was begun."""
-        order_a, order_b, width = np.argsort(first), np.argsort(second), len(second)
-        a, b = first[order_a].tolist(), second[order_b].tolist()
+    def visit(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[float, int]]:
+        """Summed distances and cells, nearest first: a heap holds the next pair of each row that was begun."""
+        order_a, order_b, width = np.argsort(first).tolist(), np.argsort(second).tolist(), len(second)
+        a, b = np.sort(first).tolist(), np.sort(second).tolist()
         heap = [(a[0] + b[0], 0, 0)]
         while heap:
-            _, i, j = heapq.heappop(heap)
-            yield int(order_a[i]) * width + int(order_b[j])
+            distance, i, j = heapq.heappop(heap)
+            yield distance, order_a[i] * width + order_b[j]
             if j + 1 < width:
                 heapq.heappush(heap, (a[i] + b[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(a):
                 heapq.heappush(heap, (a[i + 1] + b[0], i + 1, 0))
 
-    def visited(self, rows: np.ndarray, counts: np.ndarray, wanted: float) -> list[list[int]]:
-        """For each query the cells, holding vectors, that it visits to see ``wanted`` of them."""
-        result = []
+    def visited(self, rows: np.ndarray, counts: np.ndarray, wanted: float) -> Iterator[tuple[float, np.ndarray]]:
+        """For each query the distance up to which it visits cells to see ``wanted`` vectors, and those cells that hold any."""
+        held = counts.tolist()
         for first, second in zip(*self.distances(rows), strict=True):
-            seen, cells = 0, []
-            for cell in self.visit(first, second):
-                if counts[cell]:
+            seen, cells, distance = 0, [], 0.0
+            for distance, cell in self.visit(first, second):
+                if held[cell]:
                     cells.append(cell)
-                    seen += counts[cell]
+                    seen += held[cell]
                     if seen >= wanted:
                         break
-            result.append(cells)
-        return result
-
-    def needed_share(self, sample: np.ndarray, nearest: int, recall: float) -> float:
-        """The share of all vectors to visit so that queries find so many of their true nearest."""
-        cells = self.cells(sample)
-        counts = np.bincount(cells, minlength=len(self.books[0]) * len(self.books[1]))
-        queries = np.arange(min(SAMPLE_QUERIES, len(sample)))
-        cosines = sample[queries] @ sample.T
-        cosines[queries, queries] = -2
-        true = np.argsort(-cosines, axis=1)[:, : min(nearest, len(sample) - 1)]
-        shares = []
-        for found, order in zip(true, self.visited(sample[queries], counts, math.inf), strict=True):
-            upto = np.zeros(len(counts))
-            upto[order] = np.cumsum(counts[order]) / len(sample)
-            shares += upto[cells[found]].tolist()
-        return float(np.quantile(shares, recall)) if shares else 1.0
+            yield distance, np.array(cells)
+
+
+def true_nearest(entries: DataFrame, queries: np.ndarray, ids: np.ndarray, nearest: int) -> DataFrame:
+    """The nearest vectors of a few queries by comparison with every entry: ``query`` (its row), ``cell`` and ``cosine``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cosine, cell = np.zeros((len(queries), 0)), np.zeros((len(queries), 0), np.int64)
+        for batch in batches:
+            if len(batch):
+                new = queries @ unit(matrix(batch.column(1))).T
+                new[ids[:, None] == batch.column(0).to_numpy()] = -2
+                cosine = np.hstack([cosine, new])
+                cell = np.hstack([cell, np.broadcast_to(batch.column(2).to_numpy(), new.shape)])
+                best = np.argsort(-cosine, axis=1, kind="stable")[:, :nearest]
+                cosine, cell = np.take_along_axis(cosine, best, 1), np.take_along_axis(cell, best, 1)
+        query = np.repeat(np.arange(len(queries)), cosine.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(cell.ravel()), pa.array(cosine.ravel())], ["query", "cell", "cosine"])
+
+    found = entries.select("id", "embedding", "cell").mapInArrow(compare, "query long, cell long, cosine double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("cosine"), "cell"))
+    return found.where("cosine > -2").withColumn("place", place).where(F.col("place") <= nearest).drop("place")
+
+
+def vectors_to_visit(index: MultiIndex, counts: np.ndarray, queries: np.ndarray, true: pa.Table, recall: float) -> float:
+    """How many vectors queries must visit to reach that share of their true nearest."""
+    first, second = index.distances(queries)
+    width, needed = second.shape[1], []
+    for query, cell in zip(true.column("query").to_pylist(), true.column("cell").to_pylist(), strict=True):
+        distance = first[query][:, None] + second[query]
+        needed.append(counts[distance.ravel() <= distance[cell // width, cell % width]].sum())
+    return float(np.quantile(needed, recall)) if needed else math.inf
 
 
 def lay_out(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +158,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
 
     ``vectors`` has vec_id and embedding.
     """
-    valid = vectors.where(usable("embedding")).select(
+    valid = of_one_length(vectors.where(usable("embedding")), "embedding").select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query")
     )
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -154,10 +176,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
         return searched.select(
             F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")
         )
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("embedding").toArrow()
-    sample = unit(matrix(sample.column(0).combine_chunks()))
-    index = MultiIndex(sample, max(2, round(math.sqrt(total / CELL_ROWS))))
-    wanted = total * index.needed_share(sample, nearest, TARGET_RECALL)
+    chosen = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("id", "embedding").toArrow()
+    sample = unit(matrix(chosen.column("embedding").combine_chunks()))
+    index = MultiIndex(sample, min(MAX_CENTROIDS, max(2, round(math.sqrt(total / CELL_ROWS)))))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,65 +186,64 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(index.cells(unit(matrix(batch.column(1)))))], ["id", "embedding", "cell"])
 
     entries = saved(distinct.select("id", "embedding").mapInArrow(assign, "id long, embedding array<double>, cell long"), "indexed-vectors")
-    # one number for each cell, and cells are at most as many as pairs of centroids
+    # one number for each pair of centroids, of which there are at most MAX_CENTROIDS squared
     counts = np.zeros(len(index.books[0]) * len(index.books[1]), np.int64)
-    for cell, n in entries.groupBy("cell").count().collect():
-        counts[cell] = n
+    sizes = entries.groupBy("cell").count().toArrow()
+    counts[sizes.column("cell").to_numpy()] = sizes.column("count").to_numpy()
     first_block, spans = lay_out(counts)
+    asking = sample[:SAMPLE_QUERIES]
+    true = true_nearest(entries, asking, chosen.column("id").to_numpy()[:SAMPLE_QUERIES], nearest).toArrow()
+    wanted = vectors_to_visit(index, counts, asking, true, TARGET_RECALL)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            rows, blocks, cells = [], [], []
-            for row, order in enumerate(index.visited(unit(matrix(batch.column(1))), counts, wanted)):
-                by_block: dict[int, list[int]] = {}
-                for cell in order:
-                    for block in range(first_block[cell], first_block[cell] + spans[cell]):
-                        by_block.setdefault(int(block), []).append(cell)
-                rows += [row] * len(by_block)
-                blocks += by_block.keys()
-                cells += by_block.values()
-            picked = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(blocks, pa.int64()), pa.array(cells, pa.list_(pa.int64()))], ["id", "embedding", "block", "cells"])
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
+                rows, blocks, reach = [], [], []
+                for row, (distance, cells) in enumerate(index.visited(unit(matrix(part.column(1))), counts, wanted)):
+                    here = set(first_block[cells].tolist())
+                    for cell in cells[spans[cells] > 1]:
+                        here.update(range(first_block[cell], first_block[cell] + spans[cell]))
+                    rows += [row] * len(here)
+                    blocks += sorted(here)
+                    reach += [distance] * len(here)
+                picked = part.take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(blocks, pa.int64()), pa.array(reach)], ["id", "embedding", "block", "reach"])
 
     queries = entries.join(searched.select("id").distinct(), "id", "left_semi").select("id", "embedding")
-    parts = max(1, -(-searched.count() // PART_QUERIES))
-    visits = queries.mapInArrow(visit, "id long, embedding array<double>, block long, cells array<long>").withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.lit(parts))
-    )
-    layout = F.broadcast(  # a row for each cell with vectors: as bounded as the codebooks
-        entries.sparkSession.createDataFrame([(int(c), int(first_block[c]), int(spans[c])) for c in np.flatnonzero(counts)], "cell long, first long, span long")
-    )
-    blocks = entries.join(layout, "cell").select(
-        "id", "embedding", "cell", (F.col("first") + F.pmod(F.xxhash64("id"), F.col("span"))).alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
-    )
+    visits = saved(queries.mapInArrow(visit, "id long, embedding array<double>, block long, reach double"), "visits")
+    parts = visits.groupBy("block").agg(F.ceil(F.count("*") / PART_QUERIES).alias("parts"))
+    visits = visits.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, cells = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first_block[cells] + ids % spans[cells])], ["id", "embedding", "cell", "block"])
+
+    located = entries.mapInArrow(locate, "id long, embedding array<double>, cell long, block long")
+    blocks = located.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
     def rank(block: pa.Table, asking: pa.Table) -> pa.Table:
-        columns: list[np.ndarray] = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        asked_ids, found_ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(block) and len(asking):
             block = block.sort_by("id")
             ids, cells = (block.column(c).to_numpy() for c in ("id", "cell"))
             rows = matrix(block.column("embedding").combine_chunks())
-            asked = matrix(asking.column("embedding").combine_chunks())
-            unit_rows, unit_asked = unit(rows), unit(asked)
-            score = np.full((len(asked), len(rows)), -np.inf)
-            visitors: dict[int, list[int]] = {}
-            for q, visited in enumerate(asking.column("cells").to_pylist()):
-                for cell in visited:
-                    visitors.setdefault(cell, []).append(q)
-            for cell, who in visitors.items():
-                here = np.flatnonzero(cells == cell)
-                score[np.ix_(who, here)] = unit_asked[who] @ unit_rows[here].T
-            best = np.argsort(-score, axis=1, kind="stable")[:, : nearest + 1]
-            q = np.repeat(np.arange(len(asked)), best.shape[1])
-            e = best.ravel()
-            seen = np.isfinite(score[q, e])
-            q, e = q[seen], e[seen]
-            exact = np.einsum("ij,ij->i", asked[q], rows[e]) / (np.linalg.norm(asked, axis=1)[q] * np.linalg.norm(rows, axis=1)[e])
-            columns = [asking.column("id").to_numpy()[q], ids[e], exact]
-        return pa.table(columns, ["asked", "id", "score"])
+            units, lengths = unit(rows), np.linalg.norm(rows, axis=1)
+            first, second = np.divmod(cells, len(index.books[1]))
+            for at in range(0, len(asking), 500):
+                part = asking.slice(at, 500)
+                asked = matrix(part.column("embedding").combine_chunks())
+                unit_asked = unit(asked)
+                near = zip(part.column("id").to_pylist(), part.column("reach").to_pylist(), asked, unit_asked, *index.distances(unit_asked), strict=True)
+                for id_, reach, vector, direction, to_first, to_second in near:
+                    # a hair more than the reach, as the last bits of distances depend on the batch
+                    here = np.flatnonzero(to_first[first] + to_second[second] <= reach + 1e-9)
+                    here = here[np.argsort(-(units[here] @ direction), kind="stable")[: nearest + 1]]
+                    asked_ids.append(np.full(len(here), id_))
+                    found_ids.append(ids[here])
+                    scores.append(np.einsum("ij,j->i", rows[here], vector) / (np.linalg.norm(vector) * lengths[here]))
+        return pa.table([np.concatenate(c) for c in (asked_ids, found_ids, scores)], ["asked", "id", "score"])
 
     found = blocks.groupBy("block", "part").cogroup(visits.groupBy("block", "part")).applyInArrow(rank, "asked long, id long, score double")
     order = [F.desc("score"), "id"]

@@ -14,8 +14,8 @@ pairs of blocks, that different tasks compare. Links leave a task as counts, and
 link for each member of a group, never as all pairs.
 
 Defined results for odd rows: equal vectors of a label are compared once and count as
-links of each other; a null label, or a vector that is null, zero or has null or
-non-finite components, links with nothing.
+links of each other; a null label, or a vector that is null, zero, has null or
+non-finite components or another length than most, links with nothing.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cantera.llm.components import connected_components, merge_labels
 from cantera.llm.tables import read_table, saved
-from cantera.llm.vectors import matrix, rotation, unit, usable
+from cantera.llm.vectors import matrix, of_one_length, rotation, unit, usable
 
 MIN_COSINE = 0.98
 BUCKET_ROWS = 512
@@ -152,7 +152,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     ``vectors`` has vec_id, label and embedding.
     """
     vectors = vectors.select("vec_id", "label", "embedding")
-    valid = vectors.where(F.col("label").isNotNull() & usable("embedding"))
+    valid = of_one_length(vectors.where(F.col("label").isNotNull() & usable("embedding")), "embedding")
     same = ["label", "embedding"]
     classes = saved(valid.groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
     found = saved(link_vectors(classes, min_cosine), "vector-links")

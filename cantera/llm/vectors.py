@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def of_one_length(rows: DataFrame, vector: str) -> DataFrame:
+    """The rows whose vector has the most frequent length; of two equally frequent ones, the shorter."""
+    length = rows.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
+    return rows.where(F.size(vector) == length["size"]) if length else rows
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """A column of equally long lists as a matrix in double precision."""
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)

@@ -162,7 +162,7 @@ def vectors(spark):
     rows[100:160] = rows[0] + 0.05 * rng.standard_normal((60, 16))
     rows[200:230] = rows[1]
     listed = [(i, r.tolist(), i % 3, "links") for i, r in enumerate(rows)]
-    listed += [(700, None, 1, ""), (701, [0.0] * 16, 1, ""), (702, [float("nan")] * 16, 1, ""), (703, [None] + [1.0] * 15, 1, ""), (704, rows[0].tolist(), None, "")]
+    listed += [(700, None, 1, ""), (701, [0.0] * 16, 1, ""), (702, [float("nan")] * 16, 1, ""), (703, [None] + [1.0] * 15, 1, ""), (704, rows[0].tolist(), None, ""), (705, [1.0, 2.0], 1, "")]
     return rows, spark.createDataFrame(listed, "vec_id long, embedding array<double>, label int, links string")
 
 
@@ -182,7 +182,7 @@ def test_near_duplicate_vectors_match_brute_force(spark, vectors, monkeypatch):
 
 def test_nearest_vectors_reach_their_recall(spark, vectors):
     rows, table = vectors
-    rows = np.vstack([rows, np.full((104, 16), np.nan), rows[:1]])
+    rows = np.vstack([rows, np.full((104, 16), np.nan), rows[:1], np.full((1, 16), np.nan)])
     unit = rows / np.linalg.norm(rows, axis=1)[:, None]
     found = {}
     for r in multi_index.nearest_vectors(table, F.col("vec_id") % 10 == 0).collect():
