@@ -19,7 +19,7 @@ rows fall into one group; a row without doc_id belongs to no group (null compone
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -36,6 +36,8 @@ MAX_BITS = 3
 SEED = 42
 #: A subtree with more fingerprints than this is split into pairs of its nodes.
 SUBTREE_ROWS = 50_000
+#: Small subtrees are compared together, about so many fingerprints at a time.
+TOGETHER_ROWS = 100_000
 #: Pairs of nodes with at most so many pairs of fingerprints are compared outright.
 LEAF_PAIRS = 256
 CHUNK_PAIRS = 2_000_000
@@ -135,6 +137,25 @@ def compare_leaves(codes: np.ndarray, leaves: np.ndarray, sizes: np.ndarray, max
     yield i[near], j[near]
 
 
+def whole_subtrees(batches: Iterator[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that end where a subtree ends; rows come sorted by the subtree's ``keys``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        if sum(map(len, held)) >= rows:
+            new = np.zeros(len(batch), bool)
+            for key in keys:
+                new |= batch.column(key).to_numpy() != held[-1].column(key)[-1].as_py()
+            if new.any():
+                cut = int(new.argmax())
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS, subtree_rows: int = SUBTREE_ROWS) -> DataFrame:
     """Links (``a``, ``b``) that connect all near fingerprints.
 
@@ -161,14 +182,15 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS, subtree_rows
         "id", "code", "turn", "block", "levels", F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")
     )
 
+    subtree = ["turn", "block", "low", "high"]
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
+        for subtrees in whole_subtrees(batches, subtree, TOGETHER_ROWS):
+            yield link_subtrees(subtrees)
+
+    def link_subtrees(subtrees: pa.Table) -> pa.RecordBatch:
         names = ("id", "code", "turn", "block", "levels", "low", "high")
-        id_, code, turn, block, levels, low, high = (
-            np.concatenate([b.column(n).to_numpy(zero_copy_only=False) for b in held]) for n in names
-        )
+        id_, code, turn, block, levels, low, high = (subtrees.column(n).to_numpy() for n in names)
         code = code.view(np.uint64)
         order = np.lexsort((code, high, low, block, turn))
         id_, code, turn, block, levels, low, high = (x[order] for x in (id_, code, turn, block, levels, low, high))
@@ -188,9 +210,9 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS, subtree_rows
             for i, j in near_pairs(code, pairs, width + int(depth), max_bits):
                 labels = merge_labels(labels, i, j)
         linked = np.flatnonzero(labels != np.arange(len(labels)))
-        yield pa.RecordBatch.from_arrays([pa.array(id_[linked]), pa.array(id_[labels[linked]])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(id_[linked]), pa.array(id_[labels[linked]])], ["a", "b"])
 
-    return tasks.repartition("turn", "block", "low", "high").mapInArrow(link, "a long, b long")
+    return tasks.repartition(*subtree).sortWithinPartitions(*subtree).mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = RUN_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
