@@ -31,10 +31,9 @@ from cantera.llm.tables import read_table, saved
 
 MAX_LABELLED = 8_000
 THRESHOLD = 0.7
-MAX_VOTERS = 600
 #: Voters repeat each other if their votes correlate at least so much within a class.
 CORRELATED = 0.3
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 PUNCTUATION = ".,;:!?¡¿()[]{}<>\"'«»“”‘’*_~/\\|-–—…"
 #: Lengths of word beginnings that can become voters; whole words end with a blank.
 STARTS = range(4, 9)
@@ -103,8 +102,7 @@ def choose_voters(rows: DataFrame, n1: int, n0: int) -> list[str]:
     marked = found.withColumn("gain", F.round(2 * evidence, 6)).where(
         (F.col("a") / n1 > 10 * (F.col("b") + 0.5) / n0) & (F.col("gain") > 2 * np.log(max(2, found.count())))
     )
-    best = marked.orderBy(F.desc("gain"), "pattern").limit(MAX_VOTERS).collect()
-    return sorted({w + " " for w in INSULTS} | {r.pattern for r in best})
+    return sorted({w + " " for w in INSULTS} | {r.pattern for r in marked.select("pattern").collect()})
 
 
 def vote_column(voters: list[str]) -> Column:
@@ -120,21 +118,22 @@ def vote_column(voters: list[str]) -> Column:
     return votes("text")
 
 
-def posterior_labels(votes: np.ndarray, toxic: np.ndarray, rounds: int = 20) -> np.ndarray:
+def posterior_labels(seen: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each row is toxic, by a two-class model of the votes fitted with EM.
 
-    The given label is one more voter with errors of its own, and the start. Voters whose
-    votes are correlated within a class count for less: each one's evidence is divided by
-    the sum of its correlations with the others.
+    ``seen`` has a column of zeros and ones for each voter. The last one holds the given
+    labels: one more voter with errors of its own, and the start. Voters whose votes are
+    correlated within a class count for less: each one's evidence is divided by the sum of
+    its correlations with the others.
     """
-    seen = np.column_stack([votes, toxic]).astype(np.float32)
+    toxic = seen[:, -1]
     belief = np.where(toxic == 1, 0.999, 0.001).astype(np.float32)
     repeats = np.ones(seen.shape[1], np.float32)
     for side in (0, 1):
         rows = seen[toxic == side]
-        centred = rows - rows.mean(0)
-        deviation = np.maximum(np.sqrt((centred**2).mean(0)), 1e-3)
-        together = centred.T @ centred / len(rows) / np.outer(deviation, deviation)
+        share = rows.mean(0)
+        deviation = np.maximum(np.sqrt(share * (1 - share)), 1e-3)
+        together = (rows.T @ rows / len(rows) - np.outer(share, share)) / np.outer(deviation, deviation)
         together[together < CORRELATED] = 0
         np.fill_diagonal(together, 1)
         repeats = np.maximum(repeats, together.sum(0))
@@ -146,9 +145,11 @@ def posterior_labels(votes: np.ndarray, toxic: np.ndarray, rounds: int = 20) ->
     return belief
 
 
-def fit_linear(votes: np.ndarray, labels: np.ndarray, rounds: int = 500, decay: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by accelerated gradient steps; weights are not negative."""
-    x = np.column_stack([votes, np.ones(len(votes))]).astype(np.float32)
+def fit_linear(x: np.ndarray, labels: np.ndarray, rounds: int = 500, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels, by accelerated gradient steps; weights are not negative.
+
+    The last column of ``x`` is the constant.
+    """
     labels = labels.astype(np.float32)
     step = np.float32(4 * len(x) / np.linalg.eigvalsh(x.T @ x)[-1])
     weight = np.zeros(x.shape[1], np.float32)
@@ -171,11 +172,13 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         return Scorer({w + " ": 4.0 for w in INSULTS}, -3.0)
     voters = choose_voters(rows, sizes[1], sizes[0])
     cast = sorted((r.toxic, r.votes) for r in rows.select("toxic", vote_column(voters).alias("votes")).collect())
-    toxic = np.array([label for label, _ in cast])
-    votes = np.zeros((len(cast), len(voters)), np.float32)
-    for row, (_, speaking) in enumerate(cast):
-        votes[row, speaking] = 1
-    weights, bias = fit_linear(votes, posterior_labels(votes, toxic))
+    seen = np.zeros((len(cast), len(voters) + 1), np.float32)
+    for row, (label, speaking) in enumerate(cast):
+        seen[row, speaking] = 1
+        seen[row, -1] = label
+    belief = posterior_labels(seen)
+    seen[:, -1] = 1  # in place of the labels, as the matrix is large
+    weights, bias = fit_linear(seen, belief)
     return Scorer({v: float(w) for v, w in zip(voters, weights, strict=True) if w > 0}, bias)
 
 
