@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cantera.functions.keys import cuit_digits, domain_key, js_trim, name_key, plain_name_key, site_key
 from cantera.functions.time import DEFAULT_AS_OF, instant
-from cantera.functions.trigrams import trigram_set
+from cantera.functions.trigrams import set_text, trigram_set
 from cantera.operators.changes import audit_changes
 from cantera.operators.geography import natural_id
 from cantera.operators.groups import group_records
@@ -41,14 +41,13 @@ def company_merge_groups(empresas: DataFrame, similarity: Decimal = NAME_SIMILAR
     Names are compared by their sets of trigrams: equal sets are one identifier, and only
     distinct sets are searched for similar ones.
     """
-    grams = F.sort_array(trigram_set(plain_name_key("nombre")))
-    name = F.when(F.size(grams) > 0, _typed("nombre", F.array_join(grams, "|")))
+    name = _typed("nombre", F.nullif(set_text(trigram_set(plain_name_key("nombre"))), F.lit("")))
     claves = F.array_compact(F.array(_typed("cuit", verified_cuit()), _typed("dominio", site_key("web")), name))
     companies = durable(empresas.select("id", "fecha_alta", claves.alias("claves")))
     keys = companies.select("id", F.explode("claves").alias("clave"))
     counts = durable(keys.groupBy("clave").count())
     sets = counts.where(F.col("clave").startswith("nombre:")).select(
-        F.col("clave").alias("key"), F.split(F.substring_index("clave", ":", -1), r"\|").alias("g")
+        F.col("clave").alias("key"), F.substring_index("clave", ":", -1).alias("g")
     )
     similar = durable(similar_pairs(sets, similarity))
     linking = counts.where("count > 1").select("clave").unionByName(similar.select(F.explode(F.array("a", "b")).alias("clave"))).distinct()

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cantera.session import durable
+from cantera.session import new_output_dir
+from cantera.sources.sinks import write_snapshot
 
 
 def _stars(links: DataFrame) -> bool:
@@ -19,8 +20,17 @@ def _stars(links: DataFrame) -> bool:
     return ends.groupBy("v").agg(F.sum("up").alias("ups"), F.min("up").alias("low")).where("ups > 1 or (ups = 1 and low = 0)").isEmpty()
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Write the rows and read them back.
+
+    Spark then knows their real size. A checkpoint keeps the size estimated for the joins
+    behind it, and over many rounds these multiply to numbers that fill the driver's memory.
+    """
+    return write_snapshot(df, new_output_dir(df.sparkSession, "groups"))
+
+
 def _tidy(links: DataFrame) -> DataFrame:
-    return durable(links.where("value <> lower").distinct())
+    return _written(links.where("value <> lower").distinct())
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
@@ -36,7 +46,7 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     while not _stars(links):
         least = links.groupBy(F.col("value").alias("of")).agg(F.min("lower").alias("least"))
         links = _tidy(links.join(least, F.col("lower").eqNullSafe(F.col("of")), "left").select("value", F.coalesce("least", "lower").alias("lower")))
-        least = durable(links.groupBy(F.col("value").alias("of")).agg(F.min("lower").alias("least")))
+        least = _written(links.groupBy(F.col("value").alias("of")).agg(F.min("lower").alias("least")))
         moved = links.join(least, F.col("value").eqNullSafe(F.col("of"))).select(F.col("lower").alias("value"), F.col("least").alias("lower"))
         links = _tidy(moved.unionByName(least.select(F.col("of").alias("value"), F.col("least").alias("lower"))))
     return links

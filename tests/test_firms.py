@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cantera.functions.keys import GENERIC_DOMAINS, site_key
 from cantera.operators import firms, merging
+from cantera.operators.groups import connected_groups
 from cantera.operators.missions import mission_type_config
 from cantera.plans import firms as jobs
 from cantera.sources.tables import Tables
@@ -207,3 +208,11 @@ def test_only_merges_without_a_shared_tax_id_are_taken_apart(spark, sf001, merge
     for r in got:
         assert [r[c] for c in ("nombre", "email", "telefono", "web", "veces_encontrada")] == [before[r.id][c] for c in ("nombre", "email", "telefono", "web", "veces_encontrada")]
         assert r.hallazgos == counts.get(r.id, 0)
+
+
+def test_grouping_keeps_real_sizes_over_many_rounds(spark):
+    chain = spark.createDataFrame([(f"v{i * 37 % 101:03}", f"v{(i + 1) * 37 % 101:03}") for i in range(100)], "a string, b string")
+    links = connected_groups(chain)
+    assert {tuple(r) for r in links.collect()} == {(f"v{i:03}", "v000") for i in range(1, 101)}
+    estimate = links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimate)) < 8

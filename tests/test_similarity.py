@@ -7,7 +7,10 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from cantera.functions.trigrams import set_text, trigram_set
+from cantera.operators import matching
 from cantera.operators.matching import best_similar
 
 
@@ -71,3 +74,13 @@ def test_best_similar_equals_brute_force(spark, pairs, levels):
     got = {r[0]: (r[1], r[2]) for r in best_similar(ldf, "id", "nombre", rdf, "id", "nombre", levels=levels).collect()}
     assert got == brute_force(left, right)
     assert got["f0"] == ("e27", Decimal("75.00"))
+
+
+@pytest.mark.parametrize("threshold", ["0.9", "0.75"])
+def test_similar_pairs_equal_brute_force(spark, threshold):
+    names = sorted({name + end for name in made_up_names(4, 60) for end in ("", "s", " y Cía")})
+    df = spark.createDataFrame([(n,) for n in names], "nombre string").select(set_text(trigram_set(F.col("nombre"))).alias("g")).distinct()
+    got = {(r.a, r.b) for r in matching.similar_pairs(df.select(F.col("g").alias("key"), "g"), Decimal(threshold)).collect()}
+    sets = {"".join(sorted(py_trigrams(n))): py_trigrams(n) for n in names}
+    want = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= Decimal(threshold) * len(sets[a] | sets[b])}
+    assert want and got == want
