@@ -6,9 +6,11 @@ import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cantera.functions import overlaps
 from cantera.functions.trigrams import set_text, trigram_set
 from cantera.operators import matching
 from cantera.operators.matching import best_similar
@@ -76,6 +78,38 @@ def test_best_similar_equals_brute_force(spark, pairs, levels):
     assert got["f0"] == ("e27", Decimal("75.00"))
 
 
+def compared(monkeypatch):
+    """The plans of all results that the module writes, by their columns."""
+    plans = []
+    monkeypatch.setattr(matching, "durable", lambda df: (plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())), df.checkpoint())[1])
+    return plans
+
+
+def test_no_task_gets_all_names_to_compare(spark, pairs, monkeypatch):
+    plans = compared(monkeypatch)
+    ldf, rdf = (spark.createDataFrame(side, "id string, nombre string") for side in pairs)
+    assert best_similar(ldf, "id", "nombre", rdf, "id", "nombre").count() == len(brute_force(*pairs))
+    found = [plan for columns, plan in plans if columns == ["g", "b"]]
+    assert found and not any("Broadcast" in plan for plan in found)
+
+
+def test_most_similar_across_blocks_and_long_sets(monkeypatch):
+    monkeypatch.setattr(overlaps, "WIDTH", 7)
+    monkeypatch.setattr(overlaps, "OFTEN", 3)
+    rnd = random.Random(3)
+    sets = [sorted({"".join(rnd.choices("abcñ", k=3)) for _ in range(rnd.randint(1, 30))}) for _ in range(90)]
+    sets += [sorted(f"{i:03}" for i in range(lo, lo + 400)) for lo in (0, 100)]
+    left, right = sets[::2], sets[1::2]
+    keys = [f"k{rnd.random()}" for _ in right]
+    got = overlaps.most_similar(pa.array(map("".join, left)), pa.array(keys), pa.array(map("".join, right)), 0.3).to_pylist()
+    want = []
+    for a in left:
+        best = min((-len({*a} & {*b}) / len({*a} | {*b}), k, len({*a} & {*b}), len({*a} | {*b})) for k, b in zip(keys, right, strict=True))
+        if best[0] <= -0.3:
+            want.append({"g": "".join(a), "rk": best[1], "inter": best[2], "uni": best[3]})
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("threshold", ["0.9", "0.75"])
 def test_similar_pairs_equal_brute_force(spark, threshold):
     names = sorted({name + end for name in made_up_names(4, 60) for end in ("", "s", " y Cía")})
