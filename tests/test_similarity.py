@@ -118,3 +118,15 @@ def test_similar_pairs_equal_brute_force(spark, threshold):
     sets = {"".join(sorted(py_trigrams(n))): py_trigrams(n) for n in names}
     want = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= Decimal(threshold) * len(sets[a] | sets[b])}
     assert want and got == want
+
+
+def test_triage_sends_no_task_all_names(spark, pairs, monkeypatch):
+    plans = compared(monkeypatch)
+    left, right = pairs
+    findings = spark.createDataFrame([(*row, None, None, "crudo") for row in left], "id string, nombre_crudo string, cuit_crudo string, web_cruda string, estado string")
+    companies = spark.createDataFrame([(*row, None, None, False) for row in right], "id string, nombre string, cuit string, web string, cuit_verificado boolean")
+    got = {r.hallazgo_id: (r.candidato_de, r.similitud) for r in matching.triage_findings(findings, companies).collect()}
+    want = brute_force(left, right)
+    assert got == {key: want.get(key, (None, None)) for key, _ in left}
+    found = [plan for columns, plan in plans if columns == ["g", "b"]]
+    assert found and not any("Broadcast" in plan for plan in found)
