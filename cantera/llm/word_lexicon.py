@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -30,6 +30,8 @@ LONGEST_WORD = 40
 BATCH_TEXTS = 250
 REMEMBERED = 300_000
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Lexicon:
     """A minimal acyclic automaton over bytes, with a list of token ids for each word.
@@ -145,8 +147,8 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     return [] if lowest is None else [row.word for row in counts.where(F.col("step") >= lowest).select("word").collect()]
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
-    """Each row's doc_id and token ``ids``."""
+def encoder(docs: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS) -> Step:
+    """What turns batches of doc_id and text into batches of doc_id and token ``ids``, with a lexicon of the documents' words."""
     context = docs.sparkSession.sparkContext
     vocab = Vocabulary.read(vocabulary or default_vocabulary())
     frequent = {t for w in frequent_words(docs, lexicon_words) for t in vocab.pre_tokens(" " + w) if t not in vocab.special}
@@ -170,12 +172,12 @@ def encode(docs: DataFrame, vocabulary: str | None = None, lexicon_words: int =
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(apply, "doc_id long, ids array<int>")
+    return apply
 
 
-def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add the ``decoded`` text to rows of doc_id and ids."""
-    known = encoded.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary or default_vocabulary()).token_bytes)
+def decoder(spark: SparkSession, vocabulary: str | None = None) -> Step:
+    """What adds the ``decoded`` text to batches of doc_id and ids."""
+    known = spark.sparkContext.broadcast(Vocabulary.read(vocabulary or default_vocabulary()).token_bytes)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = known.value.__getitem__
@@ -187,12 +189,28 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 texts = [b"".join(map(token, row.tolist())).decode("utf-8", "replace") for row in np.split(ids, ends[:-1])]
                 yield pa.RecordBatch.from_arrays([part.column(0), rows, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(apply, "doc_id long, ids array<int>, decoded string")
+    return apply
+
+
+def encode(docs: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """Each row's doc_id and token ``ids``."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(encoder(docs, vocabulary, lexicon_words), "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Add the ``decoded`` text to rows of doc_id and ids."""
+    return encoded.select("doc_id", "ids").mapInArrow(decoder(encoded.sparkSession, vocabulary), "doc_id long, ids array<int>, decoded string")
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Encode and decode all rows: the ``ids``, how many they are, and digests of them and of the decoded text."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    """Encode and decode all rows: the ``ids``, how many they are, and digests of them and of the decoded text.
+
+    Both steps run in the same Python process, as a second one for each task takes much memory.
+    """
+    to_ids, to_text = encoder(docs, vocabulary), decoder(docs.sparkSession, vocabulary)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(lambda batches: to_text(to_ids(batches)), "doc_id long, ids array<int>, decoded string").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -333,3 +333,11 @@ def test_pipeline_keeps_the_columns_and_encodes_the_mix(spark, odd):
         out = stage(spark, docs, odd)
         assert out.columns == docs.columns
     assert "n_tokens" in corpus_pipeline.run(spark, odd).columns
+
+
+def test_encoding_and_decoding_share_a_process(spark):
+    docs = spark.createDataFrame([(1, "Una casa"), (2, None), (3, "<|endoftext|> ñandú")], "doc_id long, text string")
+    digests = word_lexicon.token_digests(docs)
+    apart = {r.doc_id: (r.ids, hashlib.sha256(r.decoded.encode()).hexdigest()) for r in word_lexicon.decode(word_lexicon.encode(docs)).collect()}
+    assert {r.doc_id: (r.ids, r.decoded_sha256) for r in digests.collect()} == apart
+    assert digests._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
