@@ -130,3 +130,20 @@ def test_triage_sends_no_task_all_names(spark, pairs, monkeypatch):
     assert got == {key: want.get(key, (None, None)) for key, _ in left}
     found = [plan for columns, plan in plans if columns == ["g", "b"]]
     assert found and not any("Broadcast" in plan for plan in found)
+
+
+def test_triage_broadcasts_no_table(spark, pairs, monkeypatch):
+    ran = []
+    monkeypatch.setattr(matching, "durable", lambda df: (df.checkpoint(), ran.append(df))[0])
+    left, right = pairs
+    # Made-up tax ids and domains, some of which match.
+    findings = [(*row, f"{30 * 10**9 + i}", f"firm{i}.ar", "crudo") for i, row in enumerate(left)]
+    companies = [(*row, f"{30 * 10**9 + 3 * i}", f"firm{5 * i}.ar", True) for i, row in enumerate(right)]
+    result = matching.triage_findings(
+        spark.createDataFrame(findings, "id string, nombre_crudo string, cuit_crudo string, web_cruda string, estado string"),
+        spark.createDataFrame(companies, "id string, nombre string, cuit string, web string, cuit_verificado boolean"),
+    )
+    assert {r.estado_nuevo for r in result.collect()} >= {"duplicado", "revision"}
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (*ran, result)]
+    assert all("isFinalPlan=true" in plan for plan in plans if "Join" in plan)
+    assert sum("SortMergeJoin" in plan for plan in plans) > 2 and not any("Broadcast" in plan for plan in plans)
